@@ -33,3 +33,16 @@ def with_running_total(df: DataFrame, value: str, partition: list[str], order: l
 
 def money(c: str) -> Column:
     return round_money(F.col(c))
+
+
+def with_global(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row global aggregate to every row.
+
+    The aggregate has exactly one row, so it is broadcast and joined on a
+    constant key: each row meets exactly one partner and the fact is not
+    shuffled.
+    """
+    key = "__global_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+            .drop(key))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import reports
+from tillstar.plans import analytics, quality, reports
 from tillstar.plans.warehouse import Warehouse
 
 
@@ -86,3 +86,211 @@ def store_type_sales_in_country(spark: SparkSession, source_dir: str) -> DataFra
 def mean_time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return reports.mean_time_between_sales(w.orders, w.date_events)
+
+
+# ---- analytics ----
+def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_by_store(w.orders, w.products, w.stores)
+
+
+def revenue_per_staff_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_per_staff_member(w.orders, w.products, w.stores)
+
+
+def revenue_rollup_country_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_rollup_country_store_type(w.orders, w.products, w.stores)
+
+
+def store_rank_in_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.store_rank_in_country(w.orders, w.products, w.stores)
+
+
+def revenue_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_by_continent(w.orders, w.products, w.stores)
+
+
+def monthly_revenue_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.monthly_revenue_by_store_type(w.orders, w.products, w.stores, w.date_events)
+
+
+def store_type_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.store_type_revenue_trend(w.orders, w.products, w.stores, w.date_events)
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.top_products_by_revenue(w.orders, w.products)
+
+
+def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.category_revenue_share(w.orders, w.products)
+
+
+def removed_products_still_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.removed_products_still_sold(w.orders, w.products)
+
+
+def product_weights_extended(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_weights_extended(_wh(spark, source_dir).raw("product_catalog"))
+
+
+def best_month_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.best_month_per_year(w.orders, w.products, w.date_events)
+
+
+def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.month_over_month_growth(w.orders, w.products, w.date_events)
+
+
+def running_revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.running_revenue_by_year(w.orders, w.products, w.date_events)
+
+
+def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.sales_by_time_period(w.orders, w.products, w.date_events)
+
+
+def sales_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.sales_by_weekday_hour(w.orders, w.products, w.date_events)
+
+
+def channel_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.channel_share_by_year(w.orders, w.products, w.date_events)
+
+
+def order_facts_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.order_facts_enriched(w.orders, w.products, w.stores, w.date_events)
+
+
+def card_provider_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.card_provider_sales(w.orders, w.products, w.cards)
+
+
+def revenue_by_customer_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_by_customer_country(w.orders, w.products, w.users)
+
+
+def revenue_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_by_age_band(w.orders, w.products, w.users, w.date_events)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.customer_lifetime_value(w.orders, w.products, w.date_events)
+
+
+def new_customers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.new_customers_per_month(w.orders, w.date_events)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.cohort_retention(w.orders, w.date_events)
+
+
+def customer_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.customer_purchase_gaps(w.orders, w.date_events)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.customer_rfm_scores(w.orders, w.products, w.date_events)
+
+
+def orders_on_expired_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.orders_on_expired_cards(w.orders, w.cards, w.date_events)
+
+
+def next_sale_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.next_sale_gaps(w.orders, w.date_events)
+
+
+def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.late_order_lines(w.orders, w.date_events)
+
+
+def staff_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.staff_by_store_type(_wh(spark, source_dir).stores)
+
+
+def stores_opened_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.stores_opened_per_year(_wh(spark, source_dir).stores)
+
+
+def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.stores_without_sales(w.orders, w.stores)
+
+
+def approx_distinct_customers_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_per_store(_wh(spark, source_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.approx_order_value_quantiles(w.orders, w.products, w.stores)
+
+
+def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products_by_units(_wh(spark, source_dir).orders)
+
+
+# ---- data quality ----
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_wh(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_wh(spark, source_dir))
+
+
+def rejected_rows_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rejected_rows_by_reason(_wh(spark, source_dir))
+
+
+def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_raw_columns(_wh(spark, source_dir))
+
+
+def dedupe_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dedupe_orders(_wh(spark, source_dir))
+
+
+def near_duplicate_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.near_duplicate_users(_wh(spark, source_dir))
+
+
+def card_sharing_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.card_sharing_groups(_wh(spark, source_dir))
+
+
+def product_co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.product_co_purchase_pairs(_wh(spark, source_dir))
+
+
+def nearby_store_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.nearby_store_pairs(_wh(spark, source_dir))
