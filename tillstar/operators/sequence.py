@@ -90,3 +90,20 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     return (local.join(F.broadcast(carry.select(BUCKET, "__carry")), BUCKET, "left")
             .withColumn(out, F.greatest(F.col("__local"), F.col("__carry")))
             .drop(BUCKET, "__local", "__carry"))
+
+
+def rank_by_counts(df: DataFrame, order_col: str, ascending: bool = True,
+                   out: str = "rank") -> DataFrame:
+    """SQL ``RANK`` for a column with few distinct values (days, counts).
+
+    Rows are counted per distinct value (map-side combined), the counts are
+    accumulated over the distinct values, and the result is joined back on the
+    value. Use it only where the distinct values are bounded by the domain, such
+    as day counts within a calendar span; ``global_rank`` handles the rest.
+    """
+    counts = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("__n"))
+    key = F.col(order_col).asc() if ascending else F.col(order_col).desc()
+    before = counts.withColumn(out, (F.coalesce(F.sum("__n").over(
+        Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
+        .cast("bigint")).drop("__n")
+    return df.join(F.broadcast(before), order_col)

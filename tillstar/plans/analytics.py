@@ -25,7 +25,7 @@ from tillstar.operators.joins import (
     join_orders_dates, join_orders_products_stores, priced_orders, with_sale_time,
 )
 from tillstar.operators.measures import top_k, with_global, with_share_of_total
-from tillstar.operators.sequence import global_rank, max_before, next_within
+from tillstar.operators.sequence import global_rank, max_before, next_within, rank_by_counts
 
 MONEY = "decimal(38,2)"
 
@@ -376,10 +376,12 @@ def customer_rfm_scores(orders, products, dates) -> DataFrame:
     per_user = dated.groupBy("user_uuid").agg(
         F.max("sale_date").alias("last"), F.countDistinct("sale_date").alias("frequency"),
         _revenue_sum("monetary_raw"))
-    users = with_global(per_user, dated.agg(F.max("sale_date").alias("latest")))
-    users = users.withColumn("recency_days", F.datediff("latest", "last").cast("int"))
-    ranked = global_rank(users, "recency_days", ascending=False, out="r_rank")
-    ranked = global_rank(ranked, "frequency", ascending=True, out="f_rank")
+    users = with_global(per_user, per_user.agg(F.max("last").alias("latest")))
+    # One row per customer, reused by three ranks: cut the lineage once.
+    users = users.withColumn("recency_days", F.datediff("latest", "last").cast("int")).checkpoint()
+    # Recency and frequency take at most one value per day of the sales calendar.
+    ranked = rank_by_counts(users, "recency_days", ascending=False, out="r_rank")
+    ranked = rank_by_counts(ranked, "frequency", ascending=True, out="f_rank")
     ranked = global_rank(ranked, "monetary_raw", ascending=True, out="m_rank")
     scored = with_global(ranked, per_user.agg(F.count(F.lit(1)).alias("n")))
 
