@@ -7,9 +7,15 @@ the caller acts on the result.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import analytics, quality, reports
+from tillstar.plans import analytics, pipelines, quality, reports
+from tillstar.session import shared_dir
+from tillstar.streaming import orders as orders_stream
+from tillstar.streaming import stores as stores_stream
 from tillstar.plans.warehouse import Warehouse
 
 
@@ -294,3 +300,46 @@ def product_co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame
 
 def nearby_store_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.nearby_store_pairs(_wh(spark, source_dir))
+
+
+# ---- jobs that persist tables or streaming state below the shared folder ----
+def _state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return posixpath.join(shared_dir(spark), "tillstar", job, digest)
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipelines.load_warehouse(spark, source_dir,
+                                    _state_dir(spark, "warehouse", source_dir))
+
+
+def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _state_dir(spark, "orders_ingest", source_dir)
+    fact = posixpath.join(base, "orders_table")
+    orders_stream.ingest_orders(spark, source_dir, fact, posixpath.join(base, "checkpoint"))
+    return spark.read.parquet(fact)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    base = _state_dir(spark, "daily_revenue", source_dir)
+    target = posixpath.join(base, "daily_revenue")
+    orders_stream.maintain_daily_revenue(spark, source_dir, w.products, w.date_events, target,
+                                         posixpath.join(base, "checkpoint"))
+    return orders_stream.daily_revenue_table(spark, target)
+
+
+def stream_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _state_dir(spark, "channel_counts", source_dir)
+    target = posixpath.join(base, "channel_counts")
+    orders_stream.maintain_channel_counts(spark, source_dir, target,
+                                          posixpath.join(base, "checkpoint"))
+    return spark.read.parquet(target).select("number_of_sales", "total_product_quantity",
+                                             "location")
+
+
+def upsert_store_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _state_dir(spark, "store_dimension", source_dir)
+    records = posixpath.join(base, "store_records")
+    stores_stream.upsert_stores(spark, source_dir, records, posixpath.join(base, "checkpoint"))
+    return stores_stream.store_dimension(spark, records)
