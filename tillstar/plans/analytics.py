@@ -410,8 +410,9 @@ def orders_on_expired_cards(orders, cards, dates) -> DataFrame:
 # ------------------------------------------------------------ sale sequences
 def next_sale_gaps(orders, dates) -> DataFrame:
     """Each sale time with the next sale time in its year and the gap in seconds."""
+    # Narrow and reused three times (cut points, ranges, carries): materialise once.
     times = (_dated(orders, dates).filter(F.col("sale_time").isNotNull())
-             .select("year", "sale_time"))
+             .select("year", "sale_time")).checkpoint()
     nxt = next_within(times, "year", "sale_time", "next_sale_time")
     return nxt.select("year", "sale_time", "next_sale_time",
                       ((F.unix_micros("next_sale_time") - F.unix_micros("sale_time"))
@@ -421,8 +422,9 @@ def next_sale_gaps(orders, dates) -> DataFrame:
 def late_order_lines(orders, dates, threshold_days: int = 30) -> DataFrame:
     """Lines whose sale time trails the latest earlier-arriving sale time by more
     than ``threshold_days``. Arrival order is ``index``."""
+    # Narrow and reused three times (cut points, ranges, carries): materialise once.
     times = (_dated(orders, dates).filter(F.col("sale_time").isNotNull())
-             .select("index", "sale_time"))
+             .select("index", "sale_time")).checkpoint()
     hw = max_before(times, "index", "sale_time", "high_water")
     late = (F.unix_micros("high_water") - F.unix_micros("sale_time"))
     return (hw.filter(late > F.lit(threshold_days * 86_400_000_000))
