@@ -17,6 +17,10 @@ ENGINE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # The cleaners fuse many text rules into one filter. A generated method
+    # past HotSpot's 8000-byte JIT limit would run interpreted; above this size
+    # Spark falls back to per-operator code for that stage only.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
