@@ -67,3 +67,14 @@ def test_pairs_within_matches_all_pairs(spark):
 
     want = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and hav(a, b) <= 10.0}
     assert got == want and (99, 100) in want
+
+
+def test_order_facts_written_by_year(spark, data_root, scratch):
+    import os
+    from tillstar.plans import jobs
+    from tillstar.plans.analytics import write_order_facts
+    wide = jobs.order_facts_enriched(spark, os.path.join(data_root, "sf0.001"))
+    target = write_order_facts(wide, os.path.join(scratch, "order_facts"))
+    years = {name for name in os.listdir(target) if name.startswith("year=")}
+    assert "year=__HIVE_DEFAULT_PARTITION__" in years or len(years) > 1
+    assert spark.read.parquet(target).count() == wide.count()

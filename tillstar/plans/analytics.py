@@ -490,3 +490,12 @@ def approx_top_products_by_units(orders, min_share: float = 0.01) -> DataFrame:
     return (with_global(per_product, total)
             .filter(F.col("units") >= F.col("u") * F.lit(min_share))
             .select("product_code", F.col("units").cast("double").alias("units_estimate")))
+
+
+def write_order_facts(wide: DataFrame, target: str) -> str:
+    """Write the enriched order lines partitioned by sale year, replacing the table.
+
+    Readers filtering on ``year`` then prune to the matching folders.
+    """
+    from tillstar.sources.sinks import replace_table
+    return replace_table(wide, target, partition_by=["year"])
