@@ -1,11 +1,11 @@
-"""Connected components over a bipartite edge list, as iterated aggregations.
-
-Each round takes, for every right-hand node, the smallest label among its
-left-hand nodes, then gives every left-hand node the smallest label among its
-right-hand nodes. Both steps are hash aggregates with map-side combine, so a
-hub node shared by a third of all edges is reduced before any exchange. The
-labels converge to the smallest left-hand id of each component. Lineage is cut
-every few rounds with ``checkpoint()`` in the session's checkpoint folder.
+"""Connected components of a graph held as an edge list.
+
+Each round runs the two steps of the large-star, small-star method: every node
+hands its larger neighbours to the smallest node it knows, then its smaller
+ones. Chains shrink by more than half a round, so even a path through the whole
+graph takes few rounds. The steps are aggregates with map-side combine and joins
+that Spark can split, so a node with a third of all edges does no harm. Every
+round is cut with ``checkpoint()`` in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,26 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node of an edge, the component being its smallest node.
+
+    Edges with a null end are ignored; an edge from a node to itself makes it a
+    component of its own.
+    """
+    e = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"),
+                     (F.col(left).isNotNull() & F.col(right).isNotNull()).alias("whole")) \
+        .filter("whole").drop("whole").distinct().checkpoint()
+    loops = e.filter("u = v").select("u", "v")
+    e, before = e.filter("u > v"), None
+    while True:
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+        large = both.join(nearest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(nearest, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        e = small.unionByName(nearest.withColumnRenamed("m", "v")).distinct().checkpoint()
+        now = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    centres = e.select(F.col("v").alias("u"), "v")
+    return e.unionByName(centres).unionByName(loops).groupBy(F.col("u").alias("node")) \
+        .agg(F.min("v").alias("component"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``left`` node with the smallest ``left`` id of its component.
 
-    ``edges`` holds (left, right) pairs; nulls are ignored. Returns
-    ``(left, component)``. Raises if the labels have not converged after
-    ``max_rounds`` rounds, rather than returning a partial answer.
+    ``edges`` holds (left, right) pairs; nulls are ignored. Each right-hand
+    node links its left-hand nodes to the smallest of them, so a node shared by
+    many gives one edge each instead of one per pair. Returns ``(left, component)``.
     """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")) \
-        .filter(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct()
-    e = e.checkpoint()
-    labels = e.select("l").distinct().withColumn("label", F.col("l"))
-    for round_no in range(1, max_rounds + 1):
-        right_min = (e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label")))
-        new = (e.join(right_min, "r").groupBy("l").agg(F.min("label").alias("label")))
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "l")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).dropna()
+    hub = e.groupBy("r").agg(F.min("l").alias("hub"))
+    linked = connected_components(e.join(hub, "r").select("l", "hub"), "l", "hub")
+    return linked.withColumnRenamed("node", left)
