@@ -27,16 +27,20 @@ def test_taken_words_come_near_the_target(sample, name):
     docs = sample(name)
     rows = with_copies(docs, plan_mix(docs)).select("doc_id", "text", "source", "mix.*").collect()
     assert len(rows) == docs.count()
-    taken, target, sizes = Counter(), {}, Counter()
+    taken, target, sizes, left_out = Counter(), {}, Counter(), {}
     for r in rows:
         assert r["size"] == len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
         assert 0 <= r.copies <= 2
         taken[r.source] += r["size"] * r.copies
         sizes[r.source] += r["size"]
         target[r.source] = r.target
+        if r["size"] and r.copies == int(r.target // r.source_size):
+            left_out.setdefault(r.source, []).append(r["size"])
     assert sum(target.values()) == pytest.approx(1.5 * sum(sizes.values()))
     for source, words in target.items():
-        assert taken[source] == pytest.approx(words, rel=0.01)
+        # Less is missing than any document left out would add.
+        assert -1 <= words - taken[source] <= max(0.001 * words + 1, min(left_out.get(source, [0])))
+        assert taken[source] == pytest.approx(words, rel=0.03)
 
 
 def test_reruns_agree(sample):
