@@ -13,11 +13,11 @@ documents meet.
    and only groups meet in the lists of documents per prefix shingle.
 3. Lists with a single set are dropped, the others expanded to their members,
    one for each different set.
-4. Long lists are first joined like a star: every member is compared with one
-   member chosen by hash, a few times over. Members already connected need no
-   comparison, so a thousand near copies cost thousands of comparisons, not
-   millions. Then all pairs that are still unconnected and of fitting sizes are
-   compared, so no link between components is missed.
+4. In long lists every member is first compared with one member chosen by hash, a
+   few times over. Members that are connected by then need no comparison, so a
+   thousand near copies cost thousands of comparisons, not millions.
+5. All pairs that share a list and are not connected yet are counted. A pair that
+   shares too little of its prefixes can't be similar; the others are compared.
 
 Links are decided on the full sets in whole numbers.
 """
@@ -39,8 +39,10 @@ from tillstar.operators.graph import connected_components
 FREQUENT = 1 << 20
 #: A shingle is counted in a run of this many if it occurs there often enough.
 _RUN, _OFTEN = 1 << 22, 4
-#: Lists longer than this are joined like stars first, so many times at most.
-_LONG, _STARS = 24, 4
+#: Members of longer lists are compared with one of them first, so many times at most.
+_LONG, _STARS = 24, 6
+#: Documents to compare are found again by this many bits of a hash.
+_BITS = 22
 
 
 def _batches(rows: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -143,57 +145,35 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
     # One member per different set; its copies follow it in the end.
     members = full.groupBy("digest", "prefix_group", "n").agg(F.min("id").alias("id"))
     groups = members.groupBy("prefix_group").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("members"))
-    leaders = full.select("id", "prefix").join(groups, F.col("id") == F.col("leader"))
-    by_shingle = leaders.select("prefix_group", "members", F.explode("prefix").alias("shingle"))
-    # Most shingles have a single set; counting them first keeps the rest small.
+    members = scratch.table(members.join(groups, "prefix_group").select("id", "n", "digest", "leader", "members"))
+    leaders = members.filter("id = leader").select("id", F.col("members").cast("int").alias("members"))
+    by_shingle = full.select("id", "prefix").join(leaders, "id") \
+        .select(F.col("id").alias("leader"), "members", F.explode("prefix").alias("shingle"))
     sets_here = F.sum("members").over(Window.partitionBy("shingle"))
-    met = by_shingle.withColumn("sets", sets_here).filter("sets > 1").select("prefix_group", "shingle", "sets")
-    met = scratch.table(met)
-    lists = scratch.table(met.join(members.select("prefix_group", "id", "n"), "prefix_group").select("shingle", "sets", "id", "n"))
+    met = by_shingle.withColumn("sets", sets_here).filter("sets > 1").select("leader", "shingle", "sets")
+    lists = scratch.table(met.join(members.select("leader", "id", "n"), "leader").select("shingle", "sets", "id", "n"))
 
-    nodes = lists.select("id").distinct()
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, some in _batches(batches, 1):
-            sets = [np.unique(s) for s in shingles(some, size)]
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
-                pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["id", "shingles"])
-
-    sets = scratch.table(texts.join(nodes, "id", "left_semi").mapInArrow(whole, "id bigint, shingles array<bigint>"))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose full sets are similar enough."""
-        left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-        both = pairs.join(left, "a").join(right, "b")
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        return both.filter(common * (100 + percent) >= percent * (F.size("a_set") + F.size("b_set"))).select("a", "b")
-
-    def fits(a: str, b: str) -> Column:
-        return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
-
-    links = None
-    open_ = lists.withColumn("component", F.col("id"))
+    compare = _Comparison(texts, full, percent, size, scratch)
+    links, long = None, lists.filter(F.col("sets") > _LONG).withColumn("component", F.col("id"))
     for turn in range(_STARS):
-        long = open_.filter(F.col("sets") > _LONG)
-        hubs = long.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(turn), "id")).alias("hub"))
-        pairs = long.join(hubs, "shingle").filter((F.col("component") != F.col("hub.component"))) \
-            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"), "n", F.col("hub.n").alias("m")) \
-            .filter(fits("n", "m")).select("a", "b").distinct()
-        found = scratch.table(linked(pairs))
-        if found.isEmpty():
+        if not _many_apart(long):
             break
+        hubs = long.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(turn), "id")).alias("hub"))
+        pairs = long.join(hubs, "shingle").filter(F.col("component") != F.col("hub.component")) \
+            .select(F.col("id").alias("a"), F.col("hub.id").alias("b"), "n", F.col("hub.n").alias("m")).distinct()
+        found, compared = compare.similar(compare.share_prefixes(pairs))
         links = found if links is None else links.unionByName(found)
-        open_ = _unconnected(lists, links, scratch)
-    other = open_.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    pairs = open_.withColumnRenamed("id", "a").join(other, "shingle") \
-        .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & fits("n", "m"))
-    # All shared prefix shingles of such a pair are counted here. Beyond the prefixes a
-    # pair shares at most what the larger rest holds.
-    rest = F.greatest(F.ceil(F.col("n") * percent / 100), F.ceil(F.col("m") * percent / 100)) - 1
-    pairs = pairs.groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared")) \
-        .filter((F.col("shared") + rest) * (100 + percent) >= percent * (F.col("n") + F.col("m"))).select("a", "b")
-    found = scratch.table(linked(pairs))
+        if 4 * found.count() < compared:  # what is left is mostly not similar
+            break
+        long = scratch.table(_with_component(lists.filter(F.col("sets") > _LONG), links))
+    rest = _with_component(lists, links) if links is not None else lists.withColumn("component", F.col("id"))
+    mixed = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rest = scratch.table(rest.join(mixed.select("shingle"), "shingle", "left_semi"))
+    other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    pairs = rest.withColumnRenamed("id", "a").join(other, "shingle") \
+        .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & compare.sizes_fit()) \
+        .groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared")).filter(compare.can_reach("shared"))
+    found, _ = compare.similar(pairs.select("a", "b"))
     links = found if links is None else links.unionByName(found)
 
     component = connected_components(links, "a", "b")
@@ -206,14 +186,74 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
     return result
 
 
-def _unconnected(lists: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lists whose members are not all in one component yet, with each member's component."""
-    component = connected_components(links, "a", "b")
-    now = lists.join(component.withColumnRenamed("node", "id"), "id", "left") \
-        .withColumn("component", F.coalesce("component", "id"))
-    mixed = now.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .filter("low < high").select("shingle")
-    return scratch.table(now.join(mixed, "shingle", "left_semi").select("shingle", "sets", "id", "n", "component"))
+class _Comparison:
+    """Compares pairs (a, b) of documents with sets of n and m shingles."""
+
+    def __init__(self, texts: DataFrame, signed: DataFrame, percent: int, size: int, scratch: Scratch):
+        self.texts, self.signed, self.percent, self.size, self.scratch = texts, signed, percent, size, scratch
+
+    def sizes_fit(self) -> Column:
+        n, m = F.col("n"), F.col("m")
+        return (n * 100 >= m * self.percent) & (m * 100 >= n * self.percent)
+
+    def can_reach(self, shared: str) -> Column:
+        """Whether a pair that shares so many prefix shingles can be similar.
+
+        Beyond their prefixes two sets share at most what the larger rest holds.
+        """
+        n, m = F.col("n"), F.col("m")
+        rest = F.ceil(F.greatest(n, m) * self.percent / 100) - 1
+        return (F.col(shared) + rest) * (100 + self.percent) >= (n + m) * self.percent
+
+    def share_prefixes(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose sizes and prefixes allow similar sets."""
+        left, right = (self.signed.select(F.col("id").alias(c), F.col("prefix").alias(f"{c}_prefix")) for c in "ab")
+        shared = F.size(F.array_intersect("a_prefix", "b_prefix"))
+        return pairs.filter(self.sizes_fit()).join(left, "a").join(right, "b").withColumn("shared", shared) \
+            .filter(self.can_reach("shared")).select("a", "b")
+
+    def similar(self, pairs: DataFrame) -> tuple[DataFrame, int]:
+        """The pairs whose full sets are similar, and how many were compared.
+
+        The documents in question are read again for their full sets.
+        """
+        pairs = self.scratch.table(pairs)
+        place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _BITS)
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place.alias("place")).distinct().toArrow()
+        wanted = np.zeros(1 << _BITS, bool)
+        wanted[asked.column(0).to_numpy()] = True
+        shared, size = self.texts.sparkSession.sparkContext.broadcast(np.packbits(wanted)), self.size
+
+        def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = np.unpackbits(shared.value).astype(bool)
+            for batch in batches:
+                batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
+                for some, texts in _batches(iter([batch]), 1):
+                    sets = [np.unique(s) for s in shingles(texts, size)]
+                    ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(
+                        pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["id", "shingles"])
+
+        sets = self.scratch.table(self.texts.withColumn("place", place).mapInArrow(whole, "id bigint, shingles array<bigint>"))
+        left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+        common = F.size(F.array_intersect("a_set", "b_set"))
+        enough = common * (100 + self.percent) >= self.percent * (F.size("a_set") + F.size("b_set"))
+        return self.scratch.table(pairs.join(left, "a").join(right, "b").filter(enough).select("a", "b")), pairs.count()
+
+
+def _many_apart(lists: DataFrame) -> bool:
+    """Whether the lists hold many more pairs in different components than members."""
+    parts = lists.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    apart = parts.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")) \
+        .agg(F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).alias("apart")).first()
+    return bool(apart["n"]) and apart["apart"] > 4 * apart["n"]
+
+
+def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds each member's component; members without links are their own."""
+    component = connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    return lists.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")) \
+        .select("shingle", "sets", "id", "n", "component")
 
 
 def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how: int) -> DataFrame:
