@@ -7,8 +7,10 @@ space before it, one after another. Words repeat, and their ids are kept.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +21,37 @@ _WORDS = re.compile(rf"[{_SPACE}]*+[{_LETTER}]++(?![^,.{_SPACE}])|[{_SPACE}]*+[^
 #: Other white space joins runs across words; texts that hold any are encoded in one go.
 _OTHER_SPACE = re.compile("[%s]" % "".join(map(chr, (
     0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))))
+#: A space at most and letters: byte-level tokenizers never cut these before merging.
+_PLAIN = re.compile(rf" ?[{_LETTER}]+")
 _ENCODERS: dict[tuple[str, int], "TextEncoder"] = {}
 
 
+def _merger(path: str):
+    """Merges the bytes of plain words, or None where the tokenizer's file doesn't allow it.
+
+    If a byte-level vocabulary numbers its pieces in the order of their merges,
+    its ids are the ranks that tiktoken merges by, with the same result and in a
+    fraction of the time.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        about = json.load(file)
+    model, cut = about["model"], about["pre_tokenizer"] or {}
+    merges = [m if isinstance(m, list) else m.split(" ") for m in model.get("merges", [])]
+    ids = [model["vocab"][a + b] for a, b in merges]
+    if about["normalizer"] or cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or model["end_of_word_suffix"] \
+            or ids != sorted(ids):
+        return None
+    # Byte-level files write printable bytes as themselves and the others as characters from 256 on.
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"] for t in about["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in special}
+    return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class TextEncoder:
     """Encodes texts to little-endian ids with the tokenizer file at ``path``.
 
@@ -34,7 +64,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.memory_words, self.known = memory_words, {}
+        self.memory_words, self.known, self.merge = memory_words, {}, _merger(path)
 
     @classmethod
     def shared(cls, path: str) -> "TextEncoder":
@@ -48,6 +78,16 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        if self.merge:
+            plain = [w for w in words if _PLAIN.fullmatch(w)]
+            code = "H" if self.dtype.itemsize == 2 else "I"
+            self.known.update((w, array(code, self.merge(w)).tobytes()) for w in plain)
+            words = [w for w in words if w not in self.known]
+        self.known.update(zip(words, self._encode(words)))
+        # None: only the whole text tells.
+        self.known.update(dict.fromkeys(w for w in words if _OTHER_SPACE.search(w)))
+
     def encode(self, texts: list[str], batch: int = 256) -> Iterator[bytes]:
         """The ids of each text, as bytes."""
         for i in range(0, len(texts), batch):
@@ -56,8 +96,7 @@ class TextEncoder:
             if len(known) > self.memory_words:
                 known.clear()
             new = list({w for parts in words for w in parts if w not in known})
-            known.update(zip(new, self._encode(new)))
-            known.update(dict.fromkeys(w for w in new if _OTHER_SPACE.search(w)))  # None: only the whole text tells
+            self._learn(new)
             look = known.__getitem__
             for text, parts in zip(some, words):
                 try:
