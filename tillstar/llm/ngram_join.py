@@ -5,9 +5,9 @@ common order, their first elements overlap: the first n - ceil(t n) + 1 of each
 have at least one in common. Rare shingles come first, so few unrelated
 documents meet.
 
-1. Shingles that are frequent in some part of the corpus are counted, and those
-   above a share of all shingles form the end of the order. That share bounds
-   their number, so every task can hold them.
+1. Shingles that repeat within some part of the corpus are counted, and the most
+   frequent of them, a fixed number that every task can hold, form the end of the
+   order. Any order gives the same links; this one lets few documents meet.
 2. Each document gets its set's size, a digest of the set and its prefix.
    Documents with the same size and prefix form one group, copies among them,
    and only groups meet in the lists of documents per prefix shingle.
@@ -17,7 +17,9 @@ documents meet.
    few times over. Members that are connected by then need no comparison, so a
    thousand near copies cost thousands of comparisons, not millions.
 5. All pairs that share a list and are not connected yet are counted. A pair that
-   shares too little of its prefixes can't be similar; the others are compared.
+   shares too little of its prefixes can't be similar. Of the others, the pair
+   that shares most is compared first for any two components, a few times over,
+   then every pair whose components are still apart.
 
 Links are decided on the full sets in whole numbers.
 """
@@ -35,12 +37,14 @@ from tillstar.llm.scratch import Scratch
 from tillstar.llm.shingles import shingles
 from tillstar.operators.graph import connected_components
 
-#: Shingles in the end part of the order are at most this many.
+#: Shingles in the end part of the order, at most.
 FREQUENT = 1 << 20
 #: A shingle is counted in a run of this many if it occurs there often enough.
-_RUN, _OFTEN = 1 << 22, 4
+_RUN, _OFTEN = 1 << 22, 2
 #: Members of longer lists are compared with one of them first, so many times at most.
 _LONG, _STARS = 24, 6
+#: Times that the best pair of any two components is compared before all that are left.
+_BEST = 4
 #: Documents to compare are found again by this many bits of a hash.
 _BITS = 22
 
@@ -52,15 +56,13 @@ def _batches(rows: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.R
             yield some, some.column(column).to_pylist()
 
 
-def _frequent(texts: DataFrame, size: int) -> np.ndarray:
+def _frequent(texts: DataFrame, size: int, scratch: Scratch) -> np.ndarray:
     """The most frequent shingles and their counts, as two rows sorted by shingle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def often(run: list[np.ndarray]) -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(run), return_counts=True)
-            rows = np.concatenate([found[n >= _OFTEN], [np.uint64(0)]]), np.concatenate([n[n >= _OFTEN], [0]])
-            total = np.append(np.zeros(len(rows[0]) - 1, np.int64), n.sum())
-            return pa.RecordBatch.from_arrays([pa.array(rows[0].view(np.int64)), pa.array(rows[1]), pa.array(total)],
-                                              ["shingle", "n", "total"])
+            return pa.RecordBatch.from_arrays([pa.array(found[n >= _OFTEN].view(np.int64)), pa.array(n[n >= _OFTEN])],
+                                              ["shingle", "n"])
         run, held = [], 0
         for _, some in _batches(batches, 1):
             for found in shingles(some, size):
@@ -72,12 +74,16 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
         if held:
             yield often(run)
 
-    counts = texts.mapInArrow(count, "shingle bigint, n bigint, total bigint") \
-        .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).persist()
-    total = counts.agg(F.sum("total")).first()[0] or 0
-    least = max(_OFTEN, -(-total // FREQUENT))  # so there are at most FREQUENT of them
-    top = counts.filter(F.col("n") >= least).select("shingle", "n").toArrow()
-    counts.unpersist()
+    counts = texts.mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = scratch.table(counts)
+    # The least count that keeps their number within FREQUENT.
+    least, held = _OFTEN, 0
+    for row in counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect():
+        held += row["count"]
+        if held > FREQUENT:
+            least = row["n"] + 1
+            break
+    top = counts.filter(F.col("n") >= least).toArrow()
     found, n = top.column(0).to_numpy().view(np.uint64), top.column(1).to_numpy().astype(np.uint64)
     order = np.argsort(found)
     return np.array([found[order], n[order]])
@@ -88,12 +94,12 @@ class _Order:
 
     def __init__(self, frequent: np.ndarray):
         self.shingle, self.count = frequent
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[(self.shingle >> np.uint64(44)).astype(np.int64)] = True
+        self.maybe = np.zeros(1 << 24, bool)
+        self.maybe[(self.shingle >> np.uint64(40)).astype(np.int64)] = True
 
     def first(self, found: np.ndarray, n: int) -> np.ndarray:
         """The first ``n`` of sorted shingles."""
-        late = self.maybe[(found >> np.uint64(44)).astype(np.int64)]
+        late = self.maybe[(found >> np.uint64(40)).astype(np.int64)]
         if late.any():
             at = np.minimum(np.searchsorted(self.shingle, found[late]), len(self.shingle) - 1)
             sure = self.shingle[at] == found[late]
@@ -122,7 +128,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
     spark = docs.sparkSession
     scratch = Scratch(spark, "ngram-join")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    shared = spark.sparkContext.broadcast(_frequent(texts, size))
+    shared = spark.sparkContext.broadcast(_frequent(texts, size, scratch))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = _Order(shared.value)
@@ -170,11 +176,25 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
     mixed = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rest = scratch.table(rest.join(mixed.select("shingle"), "shingle", "left_semi"))
     other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    pairs = rest.withColumnRenamed("id", "a").join(other, "shingle") \
-        .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & compare.sizes_fit()) \
-        .groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared")).filter(compare.can_reach("shared"))
+    pairs = scratch.table(rest.withColumnRenamed("id", "a").join(other, "shingle")
+                          .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & compare.sizes_fit())
+                          .groupBy("a", "b", "n", "m", "component", "other").agg(F.count(F.lit(1)).alias("shared"))
+                          .filter(compare.can_reach("shared")).select("a", "b", "component", "other", "shared"))
+    for _ in range(_BEST):
+        best = pairs.groupBy(F.least("component", "other"), F.greatest("component", "other")) \
+            .agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("best")).select("best.*")
+        found, compared = compare.similar(best)
+        links = found if links is None else links.unionByName(found)
+        component = connected_components(links, "a", "b")
+        pairs = pairs.select("a", "b", "shared").join(best, ["a", "b"], "left_anti")
+        for end, label in (("a", "component"), ("b", "other")):
+            pairs = pairs.join(component.select(F.col("node").alias(end), F.col("component").alias(label)), end, "left") \
+                .withColumn(label, F.coalesce(label, end))
+        pairs = scratch.table(pairs.filter("component != other").select("a", "b", "component", "other", "shared"))
+        if pairs.count() <= compared:
+            break
     found, _ = compare.similar(pairs.select("a", "b"))
-    links = found if links is None else links.unionByName(found)
+    links = links.unionByName(found)
 
     component = connected_components(links, "a", "b")
     ids = members.select("digest", F.col("id").alias("node")).join(component, "node", "left") \
@@ -219,7 +239,8 @@ class _Comparison:
         """
         pairs = self.scratch.table(pairs)
         place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _BITS)
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place.alias("place")).distinct().toArrow()
+        ends = pairs.select(F.col("a").alias("id")).distinct().unionByName(pairs.select(F.col("b").alias("id")).distinct())
+        asked = ends.select(place.alias("place")).distinct().toArrow()
         wanted = np.zeros(1 << _BITS, bool)
         wanted[asked.column(0).to_numpy()] = True
         shared, size = self.texts.sparkSession.sparkContext.broadcast(np.packbits(wanted)), self.size
