@@ -13,8 +13,8 @@ documents meet.
    and only groups meet in the lists of documents per prefix shingle.
 3. Lists with a single set are dropped, the others expanded to their members,
    one for each different set.
-4. In long lists every member is first compared with one member chosen by hash, a
-   few times over. Members that are connected by then need no comparison, so a
+4. In long lists every member is first compared with the one that shares most
+   lists, a few times over. Members that are connected by then need no comparison, so a
    thousand near copies cost thousands of comparisons, not millions.
 5. All pairs that share a list and are not connected yet are counted. A pair that
    shares too little of its prefixes can't be similar. Of the others, the pair
@@ -160,16 +160,22 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
     lists = scratch.table(met.join(members.select("leader", "id", "n"), "leader").select("shingle", "sets", "id", "n"))
 
     compare = _Comparison(texts, full, percent, size, scratch)
-    links, long = None, lists.filter(F.col("sets") > _LONG).withColumn("component", F.col("id"))
+    links, used, long = None, None, lists.filter(F.col("sets") > _LONG).withColumn("component", F.col("id"))
     for turn in range(_STARS):
         if not _many_apart(long):
             break
-        hubs = long.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(turn), "id")).alias("hub"))
+        # A copy with few changes shares most lists, so it is the best one to compare others with.
+        lists_of = long.groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
+        lists_of = lists_of if used is None else lists_of.join(used, "id", "left_anti")
+        hubs = scratch.table(long.join(lists_of, "id").groupBy("shingle").agg(
+            F.max_by(F.struct("id", "n", "component"), F.struct("lists", "id")).alias("hub")))
+        now = hubs.select("hub.id").distinct()
+        used = now if used is None else used.unionByName(now)
         pairs = long.join(hubs, "shingle").filter(F.col("component") != F.col("hub.component")) \
             .select(F.col("id").alias("a"), F.col("hub.id").alias("b"), "n", F.col("hub.n").alias("m")).distinct()
         found, compared = compare.similar(compare.share_prefixes(pairs))
         links = found if links is None else links.unionByName(found)
-        if 4 * found.count() < compared:  # what is left is mostly not similar
+        if 20 * found.count() < compared:  # what is left is mostly not similar
             break
         long = scratch.table(_with_component(lists.filter(F.col("sets") > _LONG), links))
     rest = _with_component(lists, links) if links is not None else lists.withColumn("component", F.col("id"))
@@ -191,7 +197,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
             pairs = pairs.join(component.select(F.col("node").alias(end), F.col("component").alias(label)), end, "left") \
                 .withColumn(label, F.coalesce(label, end))
         pairs = scratch.table(pairs.filter("component != other").select("a", "b", "component", "other", "shared"))
-        if pairs.count() <= compared:
+        if pairs.count() <= compared or 20 * found.count() < compared:
             break
     found, _ = compare.similar(pairs.select("a", "b"))
     links = links.unionByName(found)
