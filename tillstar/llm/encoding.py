@@ -58,7 +58,7 @@ class TextEncoder:
     Ids take two bytes if the vocabulary allows it, else four (``dtype``).
     """
 
-    def __init__(self, path: str, memory_words: int = 1_500_000):
+    def __init__(self, path: str, memory_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -89,7 +89,7 @@ class PieceCounter(defaultdict):
         return sum(map(self.__getitem__, words)) if text else 0
 
 
-def count_tokens(docs: DataFrame, vocabulary_path: str, memory_words: int = 1_000_000, id_col: str = "doc_id",
+def count_tokens(docs: DataFrame, vocabulary_path: str, memory_words: int = 500_000, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Tokens of every whole text: ``(id, n_tokens)``.
 
