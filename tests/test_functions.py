@@ -101,3 +101,18 @@ def test_sale_time_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert rows[0]["u"] == int(dt.datetime(2020, 2, 29, 10, tzinfo=dt.timezone.utc).timestamp() * 1e6)
     assert rows[1]["u"] is None
+
+
+def test_percentages_round_once(spark):
+    from decimal import Decimal as D
+    from tillstar.functions.money import share_pct
+    df = spark.createDataFrame([(D("1234499.97"), D("10000000.00"), D("12.34")), (D("-0.50"), D("400.00"), D("-0.13")),
+                                (D("1.00"), D("3.00"), D("33.33")), (D("1.00"), D("0.00"), None), (None, D("1.00"), None)],
+                               "part decimal(33,2), total decimal(33,2), want decimal(38,2)")
+    assert all(r.got == r.want for r in df.withColumn("got", share_pct("part", "total")).collect())
+
+
+def test_ounces_round_once(spark):
+    from tillstar.functions.weights import weight_to_kg_extended
+    df = spark.createDataFrame([("1oz", 0.0283), ("3 x 1oz", 0.085), ("16OZ", 0.4536), ("6 x 120g", 0.72)], "w string, want double")
+    assert all(r.got == r.want for r in df.withColumn("got", weight_to_kg_extended("w")).collect())

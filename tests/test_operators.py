@@ -78,3 +78,10 @@ def test_order_facts_written_by_year(spark, data_root, scratch):
     years = {name for name in os.listdir(target) if name.startswith("year=")}
     assert "year=__HIVE_DEFAULT_PARTITION__" in years or len(years) > 1
     assert spark.read.parquet(target).count() == wide.count()
+
+
+def test_components_of_a_long_chain(spark):
+    """Each customer shares a card with the next one only."""
+    edges = [(i, c) for i in range(300) for c in (i, i + 1)] + [(900, 900), (901, 900), (950, None)]
+    got = bipartite_components(spark.createDataFrame(edges, "u long, c long"), "u", "c").collect()
+    assert {r["u"]: r["component"] for r in got} == {**dict.fromkeys(range(300), 0), 900: 900, 901: 900}

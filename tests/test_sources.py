@@ -117,3 +117,13 @@ def test_jdbc_refuses_to_overwrite_its_source(spark):
     with pytest.raises(ValueError):
         write_table(spark.range(1), "jdbc:postgresql://db/x", "orders_table",
                     source=("jdbc:postgresql://db/x", "ORDERS_TABLE"))
+
+
+@pytest.mark.parametrize("layout, text", [("records", '[{"a": "1"}, {"a": '), ("columns", '{"a": {"0": "1", '), ("lists", '{"a": ["1", ')])
+def test_truncated_json_document_raises(spark, scratch, layout, text):
+    """The documents are cut off on purpose."""
+    path = os.path.join(scratch, "cut.json")
+    with open(path, "w") as f:
+        f.write(text)
+    with pytest.raises(Exception):
+        read_json_table(spark, path, layout, ["a"]).collect()

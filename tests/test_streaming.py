@@ -71,3 +71,15 @@ def test_store_upsert_equals_batch_load(spark, data_root, scratch):
     got = oracle.normalised(stores_stream.store_dimension(spark, records).collect())
     want = oracle.normalised(jobs.load_stores(spark, source).collect())
     assert got == want
+
+
+def test_tables_stored_as_folders_of_part_files(spark, data_root, scratch):
+    source, landing = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "landing")
+    for name in ("orders_table", "store_responses"):
+        read_raw(spark, source, name).repartition(3).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    fact, records = os.path.join(scratch, "fact"), os.path.join(scratch, "records")
+    orders_stream.ingest_orders(spark, landing, fact, os.path.join(scratch, "ck1"))
+    stores_stream.upsert_stores(spark, landing, records, os.path.join(scratch, "ck2"))
+    assert oracle.normalised(spark.read.parquet(fact).collect()) == oracle.normalised(jobs.dedupe_orders(spark, source).collect())
+    assert oracle.normalised(stores_stream.store_dimension(spark, records).collect()) \
+        == oracle.normalised(jobs.load_stores(spark, source).collect())

@@ -37,11 +37,13 @@ def weight_to_kg(c: Column | str) -> Column:
 def weight_to_kg_extended(c: Column | str) -> Column:
     """Read multipacks (``6 x 120g``), ounces and any letter case; unknown units give null."""
     c = _col(c)
-    count = F.coalesce(F.regexp_extract(c, EXTENDED_WEIGHT, 1).try_cast(_NUMBER), F.lit(1))
-    value = F.regexp_extract(c, EXTENDED_WEIGHT, 2).try_cast(_NUMBER)
+    # The three types multiply to 38 digits, so Spark keeps every place until the one rounding.
+    packs = F.regexp_extract(c, EXTENDED_WEIGHT, 1)
+    count = F.when(packs == "", F.lit("1")).otherwise(packs).try_cast("decimal(8,0)")
+    value = F.regexp_extract(c, EXTENDED_WEIGHT, 2).try_cast("decimal(20,8)")
     unit = F.lower(F.regexp_extract(c, EXTENDED_WEIGHT, 3))
-    factor = F.lit(None).cast(_NUMBER)
+    factor = F.lit(None).cast("decimal(8,7)")
     for name, per_kg in UNIT_TO_KG.items():
-        factor = F.when(unit == name, F.lit(per_kg).cast(_NUMBER)).otherwise(factor)
+        factor = F.when(unit == name, F.lit(per_kg).cast("decimal(8,7)")).otherwise(factor)
     kg = count * value * factor
     return F.when(c.rlike(EXTENDED_WEIGHT), F.round(kg, 4).cast("double"))

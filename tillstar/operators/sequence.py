@@ -6,7 +6,7 @@ into contiguous ranges at approximate quantiles, do the order-dependent work
 inside each range in parallel, and stitch neighbouring ranges together with a
 per-range summary. The range of a row is a pure function of its key, so equal
 keys share a range and every plan that recomputes it agrees. The summaries have
-one row per range (or per range and group), so they are small and broadcast.
+one row per range (or per range and group), so they are small and Spark can broadcast them.
 """
 
 from __future__ import annotations
@@ -68,8 +68,7 @@ def next_within(df: DataFrame, group: str, order_col: str, out: str,
     firsts = ranged.groupBy(BUCKET, group).agg(F.min(order_col).alias("__first"))
     carry = firsts.withColumn("__carry", F.lead("__first").over(
         Window.partitionBy(group).orderBy(BUCKET)))
-    # One row per (range, group) pair: bounded by ranges times groups.
-    return (local.join(F.broadcast(carry.select(BUCKET, group, "__carry")),
+    return (local.join(carry.select(BUCKET, group, "__carry"),
                        [BUCKET, group], "left")
             .withColumn(out, F.coalesce(F.col(out), F.col("__carry")))
             .drop(BUCKET, "__carry"))
@@ -106,4 +105,4 @@ def rank_by_counts(df: DataFrame, order_col: str, ascending: bool = True,
     before = counts.withColumn(out, (F.coalesce(F.sum("__n").over(
         Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
         .cast("bigint")).drop("__n")
-    return df.join(F.broadcast(before), order_col)
+    return df.join(before, order_col)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillstar.functions.money import line_revenue, round_money, share_pct
+from tillstar.functions.money import line_revenue, round_money, rounded_ratio, share_pct
 from tillstar.functions.text import WEB_STORE_CODE, sales_channel
 from tillstar.functions.weights import weight_to_kg_extended
 from tillstar.operators.joins import (
@@ -27,7 +27,6 @@ from tillstar.operators.joins import (
 from tillstar.operators.measures import top_k, with_global, with_share_of_total
 from tillstar.operators.sequence import global_rank, max_before, next_within, rank_by_counts
 
-MONEY = "decimal(38,2)"
 
 
 def _revenue_sum(alias: str = "revenue") -> Column:
@@ -72,8 +71,7 @@ def revenue_per_staff_member(orders, products, stores,
                  .agg(F.max("staff_numbers").alias("staff_numbers"), _revenue_sum()))
     return per_store.select(
         "store_code", "staff_numbers", round_money(F.col("revenue")).alias("total_sales"),
-        round_money(F.try_divide(F.col("revenue"), F.col("staff_numbers").cast("decimal(10,0)")))
-        .alias("sales_per_staff"))
+        rounded_ratio("revenue", F.col("staff_numbers").cast("decimal(10,0)")).alias("sales_per_staff"))
 
 
 def revenue_rollup_country_store_type(orders, products, stores) -> DataFrame:
@@ -194,12 +192,11 @@ def month_over_month_growth(orders, products, dates) -> DataFrame:
     prev = monthly.select((F.col("m_index") + 1).alias("m_index"),
                           F.col("revenue").alias("prev_revenue"))
     joined = monthly.join(prev, "m_index", "left")
-    growth = F.try_divide((F.col("revenue") - F.col("prev_revenue")) * F.lit(100),
-                          F.col("prev_revenue"))
+    growth = share_pct(F.col("revenue") - F.col("prev_revenue"), "prev_revenue")
     return joined.select(
         "year", "month", round_money(F.col("revenue")).alias("total_sales"),
         round_money(F.col("prev_revenue")).alias("previous_sales"),
-        F.round(growth, 2).cast(MONEY).alias("growth_pct"))
+        growth.alias("growth_pct"))
 
 
 def running_revenue_by_year(orders, products, dates) -> DataFrame:
@@ -464,7 +461,7 @@ def stores_without_sales(orders, stores) -> DataFrame:
 
 
 # ------------------------------------------------------------ approximate
-def approx_distinct_customers_per_store(orders, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_customers_per_store(orders, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per store code."""
     return orders.groupBy("store_code").agg(
         F.approx_count_distinct("user_uuid", rsd).cast("double").alias("distinct_customers"))

@@ -22,22 +22,25 @@ LAYOUTS = ("records", "columns", "lists")
 
 def read_json_table(spark: SparkSession, address: str, layout: str,
                     columns: list[str]) -> DataFrame:
-    """Read JSON documents at ``address`` in ``layout`` into ``columns`` (all strings)."""
+    """Read JSON documents at ``address`` in ``layout`` into ``columns`` (all strings).
+
+    A broken document raises an error; it never reads as an empty table.
+    """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
     uri = to_hadoop_uri(address)
     if layout == "records":
         schema = ", ".join(f"`{c}` string" for c in columns)
-        return spark.read.schema(schema).option("multiLine", True).json(uri)
+        return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(uri)
     docs = (spark.read.option("wholetext", True).text(uri)
             .select(F.input_file_name().alias("file"), "value"))
     if layout == "columns":
         parsed = docs.select("file", F.explode(F.from_json(
-            "value", "map<string, map<string, string>>")).alias("col", "cells"))
+            "value", "map<string, map<string, string>>", {"mode": "FAILFAST"})).alias("col", "cells"))
         cells = parsed.select("file", "col", F.explode("cells").alias("row", "v"))
     else:
         parsed = docs.select("file", F.explode(F.from_json(
-            "value", "map<string, array<string>>")).alias("col", "cells"))
+            "value", "map<string, array<string>>", {"mode": "FAILFAST"})).alias("col", "cells"))
         cells = parsed.select("file", "col", F.posexplode("cells").alias("row", "v"))
     wide = cells.groupBy("file", "row").pivot("col", list(columns)).agg(F.first("v"))
     return wide.select(*[F.col(f"`{c}`") for c in columns])

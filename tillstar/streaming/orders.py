@@ -23,11 +23,11 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def read_order_stream(spark: SparkSession, landing_dir: str, file_glob: str = "orders_table*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed raw order files as a stream, cleaned and typed as the batch load does."""
-    reader = spark.readStream.schema(RAW_ORDERS).option("pathGlobFilter", file_glob)
+    """Landed raw order files, or folders of part files, as a stream, cleaned and typed as the batch load does."""
+    reader = spark.readStream.schema(RAW_ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform_types(clean_orders(reader.parquet(landing_dir)), FACT_ORDERS)
+    return conform_types(clean_orders(reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob}")), FACT_ORDERS)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):

@@ -28,10 +28,10 @@ def upsert_stores(spark: SparkSession, landing_dir: str, records_dir: str, check
                   file_glob: str = "store_responses*.parquet",
                   max_files_per_trigger: int | None = None, wait: bool = True):
     """Merge each landed batch of responses into ``records_dir`` by store id."""
-    reader = spark.readStream.schema(RAW_STORE_RESPONSES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(RAW_STORE_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    responses = reader.parquet(landing_dir)
+    responses = reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
