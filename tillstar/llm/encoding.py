@@ -52,6 +52,11 @@ def _merger(path: str):
     return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def id_type(tokenizer) -> np.dtype:
+    """The narrowest little-endian type that holds the tokenizer's ids."""
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
 class TextEncoder:
     """Encodes texts to little-endian ids with the tokenizer file at ``path``.
 
@@ -63,15 +68,16 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.dtype = id_type(self.tokenizer)
         self.memory_words, self.known, self.merge = memory_words, {}, _merger(path)
 
     @classmethod
-    def shared(cls, path: str) -> "TextEncoder":
+    def shared(cls, path: str, memory_words: int = 500_000) -> "TextEncoder":
         """One encoder per worker process, so that tasks profit from earlier ones."""
         key = (path, os.getpid())
         if key not in _ENCODERS:
             _ENCODERS[key] = cls(path)
+        _ENCODERS[key].memory_words = memory_words
         return _ENCODERS[key]
 
     def _encode(self, texts: list[str]) -> list[bytes]:

@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
-from tillstar.llm.encoding import TextEncoder
+from tillstar.llm.encoding import TextEncoder, id_type
 
 PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 
@@ -51,7 +51,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     ``ids`` holds little-endian ids of the tokenizer's narrowest width.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.shared(tokenizer_path)
+        # Sequences are built in the same workers, so the encoder leaves them room.
+        encoder = TextEncoder.shared(tokenizer_path, memory_words=150_000)
         width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for i in range(0, batch.num_rows, 512):
@@ -80,12 +81,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     counts as empty: such a document is its end id alone. Rows that repeat an id
     are packed as documents of their own. An empty table gives no rows.
     """
+    narrow = id_type(Tokenizer.from_file(tokenizer_path))
     groups = max(1, -(-docs.count() // group_docs))
     pieces = token_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col)
 
     def place(table: pa.Table) -> pa.Table:
         ids = table.column("ids").to_pylist()
-        narrow = TextEncoder.shared(tokenizer_path).dtype
         lengths = np.array([len(i) // narrow.itemsize for i in ids], np.int64)
         where, offset = first_fit_decreasing(lengths, capacity)
         group = table.column("group")[0].as_py()
