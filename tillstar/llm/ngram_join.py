@@ -40,7 +40,7 @@ from tillstar.operators.graph import connected_components
 #: Shingles in the end part of the order, at most.
 FREQUENT = 1 << 20
 #: A shingle is counted in a run of this many if it occurs there often enough.
-_RUN, _OFTEN = 1 << 22, 2
+_RUN, _OFTEN = 1 << 20, 2
 #: Members of longer lists are compared with one of them first, so many times at most.
 _LONG, _STARS = 24, 6
 #: Times that the best pair of any two components is compared before all that are left.
