@@ -11,7 +11,7 @@ import os
 import duckdb
 
 RAW_TABLES = ("legacy_users", "card_details", "store_responses", "product_catalog",
-              "orders_table", "date_times")
+              "orders_table", "date_times", "store_counts")
 
 
 def data_root() -> str:

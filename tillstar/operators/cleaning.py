@@ -92,22 +92,32 @@ def current_store_records(responses: DataFrame) -> DataFrame:
     sort is needed however many refreshes were landed. The body's fields come
     back as text exactly as sent; ``index`` is the body's number.
     """
-    latest = (responses
-              .filter((F.col("status") == 200) & F.col("body").isNotNull())
-              .groupBy("store_id")
-              .agg(F.max("fetched_at").alias("fetched_at"),
-                   F.max_by("body", "fetched_at").alias("body")))
-    parsed = latest.select("store_id", "fetched_at",
-                           F.from_json("body", STORE_BODY).alias("r"))
-    return parsed.select("store_id", "fetched_at",
-                         *[F.col(f"r.{f.name}").alias(f.name) for f in STORE_BODY.fields])
+    return parse_store_bodies(latest_store_responses(responses)).drop("body")
+
+
+def latest_store_responses(responses: DataFrame) -> DataFrame:
+    """``(store_id, fetched_at, body)`` of each store's latest successful response."""
+    return successful_store_responses(responses).groupBy("store_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body"))
+
+
+def successful_store_responses(responses: DataFrame) -> DataFrame:
+    """Responses that carry a store record."""
+    return responses.filter((F.col("status") == 200) & F.col("body").isNotNull())
+
+
+def parse_store_bodies(responses: DataFrame) -> DataFrame:
+    """Add the fields of each response's body, as text exactly as sent."""
+    parsed = responses.withColumn("r", F.from_json("body", STORE_BODY))
+    return parsed.select(*responses.columns, *[F.col(f"r.{f.name}").alias(f.name) for f in STORE_BODY.fields])
 
 
 def tag_stores(records: DataFrame) -> DataFrame:
     """From current store records: ``latitude`` overwrites ``lat``; junk
     ``country_code`` -> junk. Text is repaired and numbers and dates are typed;
-    text that does not parse is null."""
+    text that does not parse is null. Columns that no store record has pass through."""
     reason = _first_reason((is_junk_token("country_code"), "junk"))
+    other = [c for c in records.columns if c != "store_id" and c not in STORE_BODY.names]
     staff = keep_digits("staff_numbers")
     out = records.withColumn(REASON, reason).select(
         "store_id", "index",
@@ -119,7 +129,7 @@ def tag_stores(records: DataFrame) -> DataFrame:
         normalise_date("opening_date").alias("opening_date"),
         "store_type", "country_code",
         repair_continent("continent").alias("continent"),
-        "fetched_at", REASON,
+        *other, REASON,
     )
     return out
 
@@ -184,7 +194,8 @@ def tag_date_events(raw: DataFrame, max_year: int | None = None) -> DataFrame:
     day = int_text(F.col("day"))
     year = int_text(F.col("year"))
     hi = F.lit(max_year) if max_year is not None else F.year(F.current_date())
-    junk = reduce(operator.or_, [is_junk_token(F.col(f"`{n}`")) for n in raw.columns])
+    junk = reduce(operator.or_, [is_junk_token(F.col(f"`{n}`")) for n in raw.columns
+                                 if raw.schema[n].dataType.simpleString() == "string"])
     reason = _first_reason(
         (any_null(scrubbed), "any_null"),
         (junk, "junk"),

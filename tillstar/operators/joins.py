@@ -28,20 +28,20 @@ def priced_orders(orders: DataFrame, products: DataFrame, extra_product_cols=())
 
 
 def join_orders_dates(orders: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach each order's sale-time event (J1)."""
+    """Attach each order's sale-time event."""
     d = dates.select("date_uuid", "year", "month", "day", "timestamp", "time_period")
     return orders.join(d, "date_uuid", how)
 
 
 def join_orders_products_dates(orders: DataFrame, products: DataFrame,
                                dates: DataFrame) -> DataFrame:
-    """Star join for price and calendar (J2)."""
+    """Star join for price and calendar."""
     return join_orders_dates(priced_orders(orders, products), dates)
 
 
 def join_orders_products_stores(orders: DataFrame, products: DataFrame, stores: DataFrame,
                                 store_cols=("store_type", "country_code")) -> DataFrame:
-    """Star join for price and store attributes (J3)."""
+    """Star join for price and store attributes."""
     s = stores.select("store_code", *store_cols)
     return priced_orders(orders, products).join(s, "store_code", "inner")
 

@@ -496,3 +496,41 @@ def write_order_facts(wide: DataFrame, target: str) -> str:
     """
     from tillstar.sources.sinks import replace_table
     return replace_table(wide, target, partition_by=["year"])
+
+
+# ------------------------------------------------------------ forecast and audit of revenue
+def forecast_monthly_revenue(orders, products, stores, dates, months: int = 12) -> DataFrame:
+    """Forecast each store type's revenue for the next ``months`` months, tested on the last ones.
+
+    A month is forecast by the same month a year earlier: this follows the
+    seasons, needs no fitting and never looks at the months it is tested on.
+    ``months`` is at most 12. Months without revenue count as 0.
+    """
+    if not 1 <= months <= 12:
+        raise ValueError("months must be from 1 to 12")
+    monthly = monthly_store_type_revenue(orders, products, stores, dates) \
+        .select("store_type", (F.col("year") * 12 + F.col("month") - 1).alias("at"), "revenue")
+    # One row per month and type is left, so a window over all of them is small.
+    monthly = monthly.withColumn("last", F.max("at").over(Window.partitionBy()))
+    by_type = monthly.groupBy("store_type").agg(
+        F.max("last").alias("last"), F.map_from_entries(F.collect_list(F.struct("at", "revenue"))).alias("known"))
+    rows = by_type.withColumn("at", F.explode(F.sequence(F.col("last") - (months - 1), F.col("last") + months)))
+
+    def revenue(at: Column) -> Column:
+        return F.coalesce(F.try_element_at("known", at), F.lit(0))
+
+    return rows.select(
+        "store_type", F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).cast("int").alias("month"),
+        F.when(F.col("at") <= F.col("last"), round_money(revenue(F.col("at")))).alias("actual_sales"),
+        revenue(F.col("at") - 12).cast("double").alias("forecast_sales"))
+
+
+def revenue_overstated_by_repeats(orders, products, dates) -> DataFrame:
+    """Reported revenue per year beside the revenue when repeated rows count once."""
+    joined = join_orders_dates(priced_orders(orders, products), dates)
+    lines = joined.groupBy("year", "index", "product_price").agg(
+        F.sum("revenue").alias("reported"), F.max("revenue").alias("single"))
+    reported, single = F.col("reported"), F.col("single")
+    return lines.groupBy("year").agg(F.sum("reported").alias("reported"), F.sum("single").alias("single")).select(
+        "year", round_money(reported).alias("reported_sales"), round_money(single).alias("single_sales"),
+        share_pct(reported - single, single).alias("overstated_pct"))

@@ -12,8 +12,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import analytics, pipelines, quality, reports
+from tillstar.plans import analytics, customers, pipelines, quality, reports, star_schema, stores
 from tillstar.session import shared_dir
+from tillstar.sources.sinks import replace_table
 from tillstar.streaming import orders as orders_stream
 from tillstar.streaming import stores as stores_stream
 from tillstar.plans.warehouse import Warehouse
@@ -265,6 +266,25 @@ def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFr
     return analytics.approx_top_products_by_units(_wh(spark, source_dir).orders)
 
 
+def forecast_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.forecast_monthly_revenue(w.orders, w.products, w.stores, w.date_events)
+
+
+def revenue_overstated_by_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_overstated_by_repeats(w.orders, w.products, w.date_events)
+
+
+def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stores.store_history(_wh(spark, source_dir).raw("store_responses"))
+
+
+def store_fetch_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return stores.store_fetch_gaps(w.raw("store_counts"), w.raw("store_responses"))
+
+
 # ---- data quality ----
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_primary_keys(_wh(spark, source_dir))
@@ -313,6 +333,20 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
                                     _state_dir(spark, "warehouse", source_dir))
 
 
+def build_keyed_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_schema.build_star_schema(_wh(spark, source_dir), _state_dir(spark, "star_schema", source_dir))
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.write_quarantine(_wh(spark, source_dir), _state_dir(spark, "quarantine", source_dir))
+
+
+def unify_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    w, target = _wh(spark, source_dir), posixpath.join(_state_dir(spark, "persons", source_dir), "person_ids")
+    persons = spark.read.parquet(replace_table(customers.person_ids(w.users), target))
+    return customers.orders_by_person(persons, w.orders)
+
+
 def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _state_dir(spark, "orders_ingest", source_dir)
     fact = posixpath.join(base, "orders_table")

@@ -2,14 +2,15 @@
 
 Each table is cleaned, conformed to its typed schema and written through
 ``replace_table``, so a target is always either the old table or the new one.
-Progress markers record which tables this refresh has replaced; a refresh that
-stops is resumed by the next call, which redoes only the tables not yet
-replaced. Key audits run over the written tables and are recorded beside them.
+Progress markers record which tables this refresh has replaced and from which
+source files; a refresh that stops is resumed by the next call, which redoes the
+tables not yet replaced and those whose source has changed since. Key audits run over the written tables and are recorded beside them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -17,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillstar.operators.rows import union_by_name
 from tillstar.plans import quality
 from tillstar.plans.warehouse import Warehouse
-from tillstar.sources.sinks import _fs, path_exists, replace_table
+from tillstar.sources.raw import table_path
+from tillstar.sources.sinks import _fs, path_exists, rename, replace_table
 
-TABLES = ("dim_users_table", "dim_card_details", "dim_store_details", "dim_products",
-          "orders_table", "dim_date_times")
+#: Warehouse tables and the raw tables that they come from.
+SOURCES = {"dim_users_table": "legacy_users", "dim_card_details": "card_details",
+           "dim_store_details": "store_responses", "dim_products": "product_catalog",
+           "orders_table": "orders_table", "dim_date_times": "date_times"}
+TABLES = tuple(SOURCES)
 
 
 def _frame(w: Warehouse, table: str) -> DataFrame:
@@ -39,10 +44,14 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc, jvm = _fs(spark, src)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(posixpath.dirname(dst)))
-    fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst))
+def _source_state(spark: SparkSession, source_dir: str, name: str, max_year: int | None) -> str:
+    """A digest of the files that hold a raw table: names, sizes and times."""
+    fs, path, _ = _fs(spark, table_path(source_dir, name))
+    found, files = fs.listFiles(path, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr((sorted(files), max_year)).encode()).hexdigest()[:16]
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
@@ -55,7 +64,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
     written = {}
     for table in TABLES:
         target = posixpath.join(warehouse_dir, table)
-        marker = posixpath.join(progress, f"{table}.done")
+        state = _source_state(spark, source_dir, SOURCES[table], max_year)
+        marker = posixpath.join(progress, f"{table}.{state}.done")
         if not path_exists(spark, marker):
             replace_table(_frame(w, table), target)
             _touch(spark, marker)
@@ -65,7 +75,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
     replace_table(quality.check_primary_keys(done), posixpath.join(audits, "primary_keys"))
     replace_table(quality.check_foreign_keys(done), posixpath.join(audits, "foreign_keys"))
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    _rename(spark, progress, posixpath.join(warehouse_dir, "_refresh", f"completed_{stamp}"))
+    rename(spark, progress, posixpath.join(warehouse_dir, "_refresh", f"completed_{stamp}"))
     return written
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, functions as F
 from tillstar.functions.text import SENTINEL, is_junk_token
 from tillstar.operators import audits
 from tillstar.operators.cleaning import (
-    REASON, current_store_records, tag_cards, tag_date_events, tag_orders, tag_products,
-    tag_stores, tag_users,
+    REASON, current_store_records, latest_store_responses, parse_store_bodies, tag_cards,
+    tag_date_events, tag_orders, tag_products, tag_stores, tag_users,
 )
 from tillstar.operators.graph import bipartite_components
 from tillstar.operators.geo import pairs_within
@@ -76,13 +76,53 @@ def rejected_rows_by_reason(w: Warehouse) -> DataFrame:
     return union_by_name(parts)
 
 
-def write_quarantine(w: Warehouse, target_dir: str) -> dict[str, str]:
-    """Write each load's dropped rows, with their reason, to ``<target_dir>/<load>``."""
-    written = {}
-    for load, tagged in tagged_sources(w).items():
-        path = f"{target_dir.rstrip('/')}/{load}"
-        written[load] = replace_table(tagged.filter(F.col(REASON).isNotNull()), path)
-    return written
+def dropped_rows(w: Warehouse) -> dict[str, DataFrame]:
+    """Per load the source rows that it drops, untouched.
+
+    Columns: ``load_name``; ``reason``, the first rule that drops the row;
+    ``source_key``, the source's row number or store id where it has one; and
+    ``raw_text``, the row's text cells in the source's column order.
+    """
+    def untouched(df: DataFrame) -> DataFrame:
+        cells = [F.col(f"`{f.name}`") for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        return df.withColumn("raw_text", F.array(*cells))
+
+    current = untouched(latest_store_responses(w.raw("store_responses")))
+    tagged = {
+        "load_users": (tag_users(untouched(w.raw("legacy_users"))), F.col("index")),
+        "load_cards": (tag_cards(untouched(w.raw("card_details"))), F.lit(None)),
+        "load_stores": (tag_stores(parse_store_bodies(current)), F.col("store_id")),
+        "load_products": (tag_products(untouched(w.raw("product_catalog"))), F.col("index")),
+        "load_orders": (tag_orders(untouched(w.raw("orders_table"))), F.col("index")),
+        "load_date_events": (tag_date_events(untouched(w.raw("date_times")), w.max_year), F.lit(None)),
+    }
+    return {load: rows.filter(F.col(REASON).isNotNull()).select(
+        F.lit(load).alias("load_name"), F.col(REASON).alias("reason"), key.cast("bigint").alias("source_key"), "raw_text")
+        for load, (rows, key) in tagged.items()}
+
+
+def write_quarantine(w: Warehouse, target_dir: str) -> DataFrame:
+    """Write each load's dropped rows to ``<target_dir>/<load>`` and return them all.
+
+    Raises if a load's dropped and loaded rows do not add up to its input.
+    """
+    flows = {
+        "load_users": (w.raw("legacy_users"), w.users),
+        "load_cards": (w.raw("card_details"), w.cards),
+        "load_stores": (w.store_records, w.stores),
+        "load_products": (w.raw("product_catalog"), w.products),
+        "load_orders": (w.raw("orders_table"), w.orders),
+        "load_date_events": (w.raw("date_times"), w.date_events),
+    }
+    written = []
+    for load, dropped in dropped_rows(w).items():
+        path = replace_table(dropped, f"{target_dir.rstrip('/')}/{load}")
+        kept_back = w.spark.read.parquet(path)
+        source, loaded = flows[load]
+        if kept_back.count() + loaded.count() != source.count():
+            raise ValueError(f"{load}: dropped and loaded rows do not add up to the input")
+        written.append(kept_back)
+    return union_by_name(written)
 
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
@@ -120,7 +160,7 @@ def dedupe_orders(w: Warehouse) -> DataFrame:
     return w.orders.distinct()
 
 
-def _fold(c) -> F.Column:
+def folded(c) -> F.Column:
     """Trim white space and fold case (``ß`` folds to ``ss``)."""
     return F.replace(F.lower(trimmed(c)), F.lit("ß"), F.lit("ss"))
 
@@ -133,8 +173,8 @@ def near_duplicate_users(w: Warehouse) -> DataFrame:
     """
     ident = (w.users.filter(F.col("date_of_birth").isNotNull() & F.col("email_address").isNotNull()
                             & F.col("user_uuid").isNotNull())
-             .select(_fold(F.col("first_name")).alias("fn"), _fold(F.col("last_name")).alias("ln"),
-                     "date_of_birth", _fold(F.col("email_address")).alias("em"), "user_uuid")
+             .select(folded(F.col("first_name")).alias("fn"), folded(F.col("last_name")).alias("ln"),
+                     "date_of_birth", folded(F.col("email_address")).alias("em"), "user_uuid")
              .filter(F.col("fn").isNotNull() & F.col("ln").isNotNull())
              .distinct())
     keys = ["fn", "ln", "date_of_birth", "em"]
@@ -183,7 +223,7 @@ def nearby_store_pairs(w: Warehouse, threshold_km: float = 10.0) -> DataFrame:
 
 __all__ = [
     "card_sharing_groups", "check_foreign_keys", "check_primary_keys", "dedupe_orders",
-    "near_duplicate_users", "nearby_store_pairs", "product_co_purchase_pairs",
+    "dropped_rows", "folded", "near_duplicate_users", "nearby_store_pairs", "product_co_purchase_pairs",
     "profile_columns", "profile_raw_columns", "read_raw", "rejected_rows_by_reason",
     "tagged_sources", "write_quarantine",
 ]

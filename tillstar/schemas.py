@@ -24,6 +24,7 @@ RAW_USERS = _struct(("index", L), ("first_name", S), ("last_name", S), ("date_of
 RAW_CARDS = _struct(("card_number", S), ("expiry_date", S), ("card_provider", S),
                     ("date_payment_confirmed", S), ("source_file", S), ("page_number", I))
 RAW_STORE_RESPONSES = _struct(("store_id", L), ("status", I), ("fetched_at", TS), ("body", S))
+RAW_STORE_COUNTS = _struct(("first_store_id", L), ("status", I), ("fetched_at", TS), ("body", S))
 RAW_PRODUCTS = _struct(("_c0", L), ("product_name", S), ("product_price", S), ("weight", S),
                        ("category", S), ("EAN", S), ("date_added", S), ("uuid", S),
                        ("removed", S), ("product_code", S))
@@ -61,6 +62,7 @@ RAW_TABLES = {
     "legacy_users": RAW_USERS,
     "card_details": RAW_CARDS,
     "store_responses": RAW_STORE_RESPONSES,
+    "store_counts": RAW_STORE_COUNTS,
     "product_catalog": RAW_PRODUCTS,
     "orders_table": RAW_ORDERS,
     "date_times": RAW_DATE_EVENTS,

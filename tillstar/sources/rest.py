@@ -17,6 +17,7 @@ import json
 import time
 import urllib.error
 import urllib.request
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -59,9 +60,23 @@ def fetch_with_retries(transport, url: str, headers: dict, timeout: float, retri
     return status, body
 
 
-class IdRange(InputPartition):
-    def __init__(self, start: int, end: int):
-        self.start, self.end = start, end
+def split_runs(runs: list, size: int) -> list[list]:
+    """Cut half-open id runs into lists of runs with ``size`` ids each; the last may hold fewer."""
+    out, room = [], 0
+    for lo, hi in runs:
+        while lo < hi:
+            if not room:
+                out.append([])
+                room = size
+            end = min(hi, lo + room)
+            out[-1].append((lo, end))
+            room, lo = room - (end - lo), end
+    return out
+
+
+class IdRuns(InputPartition):
+    def __init__(self, runs: list):
+        self.runs = runs
 
 
 class StoreApiReader(DataSourceReader):
@@ -71,20 +86,17 @@ class StoreApiReader(DataSourceReader):
     def partitions(self):
         runs = json.loads(self.options["id_runs"])
         parts = max(1, int(self.options.get("num_partitions", "8")))
-        out = []
-        for lo, hi in runs:
-            step = max(1, -(-(hi - lo) // parts))
-            out.extend(IdRange(s, min(s + step, hi)) for s in range(lo, hi, step))
-        return out or [IdRange(0, 0)]
+        ids = sum(hi - lo for lo, hi in runs)
+        return [IdRuns(some) for some in split_runs(runs, -(-ids // parts))] or [IdRuns([])]
 
-    def read(self, partition: IdRange):
+    def read(self, partition: IdRuns):
         transport = _load_transport(self.options.get("transport", "tillstar.sources.rest:http_get"))
         headers = json.loads(self.options.get("headers", "{}"))
         timeout = float(self.options.get("timeout", "10"))
         retries = int(self.options.get("retries", "3"))
         backoff = float(self.options.get("backoff", "0.5"))
         template = self.options["store_url"]
-        for store_id in range(partition.start, partition.end):
+        for store_id in chain.from_iterable(range(lo, hi) for lo, hi in partition.runs):
             status, body = fetch_with_retries(transport, template.format(store_id=store_id),
                                               headers, timeout, retries, backoff)
             yield (store_id, status, dt.datetime.now(dt.timezone.utc), body)
@@ -141,9 +153,12 @@ def land_store_responses(spark: SparkSession, store_url: str, landing_dir: str,
                          end: int, headers: dict | None = None, num_partitions: int = 8,
                          retries: int = 3, timeout: float = 10.0,
                          transport: str = "tillstar.sources.rest:http_get",
-                         fail_on_error: bool = True) -> int:
+                         fail_on_error: bool = True, chunk_ids: int = 10_000) -> int:
     """Fetch ids ``[start, end)`` not yet landed and append their responses.
 
+    Every ``chunk_ids`` ids are committed on their own, so a fetch that stops
+    loses one chunk at most. At most ``num_partitions`` calls run at a time.
+
     Returns the number of responses landed by this call. With ``fail_on_error``
     (the default) a response that is still failing after its retries raises after
     the landing, so an outage can never stand in for a complete fetch.
@@ -152,11 +167,12 @@ def land_store_responses(spark: SparkSession, store_url: str, landing_dir: str,
     runs = missing_id_runs(spark, landing_dir, start, end)
     if not runs:
         return 0
-    fetched = (spark.read.format("store_api").option("store_url", store_url)
-               .option("id_runs", json.dumps(runs)).option("headers", json.dumps(headers or {}))
-               .option("num_partitions", str(num_partitions)).option("retries", str(retries))
-               .option("timeout", str(timeout)).option("transport", transport).load())
-    fetched.write.mode("append").parquet(landing_dir)
+    for chunk in split_runs(runs, chunk_ids):
+        fetched = (spark.read.format("store_api").option("store_url", store_url)
+                   .option("id_runs", json.dumps(chunk)).option("headers", json.dumps(headers or {}))
+                   .option("num_partitions", str(num_partitions)).option("retries", str(retries))
+                   .option("timeout", str(timeout)).option("transport", transport).load())
+        fetched.write.mode("append").parquet(landing_dir)
     landed = spark.read.schema(RAW_STORE_RESPONSES).parquet(landing_dir)
     if fail_on_error:
         failed = (landed.groupBy("store_id")

@@ -31,7 +31,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder, or raise."""
     fs, hsrc, jvm = _fs(spark, src)
     if not fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst)):
         raise IOError(f"could not rename {src} to {dst}")
@@ -58,7 +59,7 @@ def recover_table(spark: SparkSession, target: str) -> None:
         return
     copies = retired_copies(spark, target)
     if copies:
-        _rename(spark, copies[-1], target)
+        rename(spark, copies[-1], target)
 
 
 def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
@@ -82,6 +83,6 @@ def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = N
         _delete_own(spark, staging)
         raise
     if path_exists(spark, target):
-        _rename(spark, target, f"{target}{RETIRED}{stamp}")
-    _rename(spark, staging, target)
+        rename(spark, target, f"{target}{RETIRED}{stamp}")
+    rename(spark, staging, target)
     return target
