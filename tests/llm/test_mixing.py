@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillstar.llm import mixing
 from tillstar.llm.mixing import MixRule, mix_documents, plan_mix, source_targets, with_copies
 
 
@@ -59,3 +61,17 @@ def test_mixed_rows_repeat_whole_documents(make_docs):
 
 def test_empty_table(make_docs):
     assert mix_documents(make_docs()).count() == 0
+
+def test_large_ranges_are_refined_in_steps(sample, monkeypatch):
+    docs = sample("sf0.01")
+    taken = lambda: sorted((r.doc_id, r.mix.copies) for r in with_copies(docs, plan_mix(docs)).collect())
+    at_once = taken()
+    monkeypatch.setattr(mixing, "FEW_DOCS", 4)
+    assert taken() == at_once
+
+
+def test_columns_named_like_the_plan_stay(make_docs):
+    docs = make_docs((1, "a b", "en", "s"), (2, "c", "en", "t")) \
+        .withColumns({name: F.lit(7) for name in ("target", "whole", "ranges", "source_size", "size", "key", "place")})
+    mixed = mix_documents(docs, MixRule(share=2))
+    assert mixed.columns == docs.columns and mixed.filter("target = 7 and whole = 7").count() == 4

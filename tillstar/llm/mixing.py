@@ -2,7 +2,7 @@
 
 A document's place in its source is the hash of its id. Sizes are summed by
 source and hash bucket; the bucket in which a source's running total crosses its
-budget is refined into finer buckets until it holds one document. Documents
+budget is refined until its documents have a bucket each. Documents
 below that threshold are taken. What then remains of the budget is smaller than
 the next document, and later passes spend it in the same way on documents beyond
 the threshold that still fit. Only histograms are shuffled, and the finished
@@ -13,11 +13,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import LongType
 
-#: Hash bits resolved by one histogram, and how many histograms there can be.
-LEVEL_BITS, LEVELS = 12, 4
-_SPAN = LEVEL_BITS * LEVELS
+from tillstar.llm.scratch import Scratch
+
+#: Bits of a document's hash, and how many of them one histogram of a large range resolves.
+_SPAN, LEVEL_BITS = 48, 12
+#: A range with no more documents than this is resolved to single documents at once.
+FEW_DOCS = 1 << LEVEL_BITS
 #: A plan of at most this many sources is broadcast; a larger one is joined as usual.
 BROADCAST_SOURCES = 20_000
 
@@ -35,9 +41,24 @@ class MixRule:
     max_repeats: int = 2
 
 
+_IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+
+
+@F.arrow_udf(LongType())
+def _count_words(texts: pa.Array) -> pa.Array:
+    counts = [np.zeros(0, np.int64)]
+    for at in range(0, len(texts), 256):
+        some = texts.slice(at, 256).to_pylist()
+        ends = np.cumsum([0, *(len(t) + 1 for t in some)])
+        inside = _IN_WORD[np.frombuffer(b" ".join([b"", *some, b""]), np.uint8)]
+        starts = np.flatnonzero(inside[1:] & ~inside[:-1])
+        counts.append(np.diff(np.searchsorted(starts, ends)))
+    return pa.array(np.concatenate(counts))
+
+
 def word_count(text: Column) -> Column:
     """Number of words: runs without space, tab, line feed, vertical tab, form feed or return."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    return _count_words(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def source_targets(sizes: dict[str | None, int], rule: MixRule) -> dict[str | None, float]:
@@ -71,21 +92,23 @@ def _place(id_col: Column) -> Column:
 def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dict[str, tuple[int, int]]:
     """Per source the highest threshold whose documents fit the budget, and their total size.
 
-    ``state`` gives for every key (first place, largest size allowed, budget).
+    ``state`` gives for every key (first place, budget, number of documents).
+    Only documents no larger than the budget count.
     """
+    def bits(docs: int, width: int) -> int:
+        """Bits that a bucket spans within a range of ``width`` bits."""
+        return 0 if docs <= FEW_DOCS else max(0, width - LEVEL_BITS)
+
     spark, done = table.sparkSession, {}
-    # key, budget, largest size, first place, end of the bucket in question, spent so far
-    open_ = [(k, budget, most, first, 1 << _SPAN, 0) for k, (first, most, budget) in state.items()]
-    for level in range(1, LEVELS + 1):
-        if not open_:
-            break
-        shift = _SPAN - level * LEVEL_BITS
+    # key, budget, first place, end of the range in question, spent so far, bits of a bucket
+    open_ = [(k, budget, first, 1 << _SPAN, 0, bits(docs, _SPAN)) for k, (first, budget, docs) in state.items()]
+    while open_:
         asked = spark.createDataFrame(
-            open_, "key string, budget bigint, most bigint, first bigint, end bigint, spent bigint")
+            open_, "key string, budget bigint, first bigint, end bigint, spent bigint, bits int")
         asked = F.broadcast(asked) if len(open_) <= BROADCAST_SOURCES else asked
-        inside = (F.col("place") >= F.col("first")) & (F.col("place") < F.col("end")) & (F.col("size") <= F.col("most"))
+        inside = (F.col("place") >= F.col("first")) & (F.col("place") < F.col("end")) & (F.col("size") <= F.col("budget"))
         hist = table.join(asked, "key").filter(inside) \
-            .groupBy("key", "budget", "spent", F.shiftright("place", shift).alias("bucket")) \
+            .groupBy("key", "budget", "spent", F.call_function("shiftright", "place", "bits").alias("bucket")) \
             .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs"))
         upto = F.col("spent") + F.sum("size").over(Window.partitionBy("key").orderBy("bucket"))
         over = F.col("upto") > F.col("budget")
@@ -93,16 +116,16 @@ def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dic
             F.min(F.when(over, F.struct("bucket", "docs"))).alias("at"),
             F.max(F.when(~over, F.col("upto"))).alias("spent")).collect()}
         further = []
-        for k, budget, most, first, end, spent in open_:
+        for k, budget, first, end, spent, width in open_:
             r = found.get(k)
             spent = r["spent"] if r and r["spent"] is not None else spent
             if r is None or r["at"] is None:  # all of it fits
                 done[k] = (end, spent)
                 continue
-            start = r["at"]["bucket"] << shift
+            start = r["at"]["bucket"] << width
             done[k] = (max(first, start), spent)
-            if r["at"]["docs"] > 1:
-                further.append((k, budget, most, max(first, start), start + (1 << shift), spent))
+            if width and r["at"]["docs"] > 1:
+                further.append((k, budget, max(first, start), start + (1 << width), spent, bits(r["at"]["docs"], width)))
         open_ = further
     return done
 
@@ -118,21 +141,24 @@ def plan_mix(docs: DataFrame, rule: MixRule = MixRule(), near: float = 0.001, pa
     """
     table = docs.select(_key(F.col(source_col)).alias("key"), F.col(source_col).cast("string").alias("source"),
                         word_count(F.col(text_col)).alias("size"), _place(F.col(id_col)).alias("place"))
-    table = table.checkpoint()
-    sources = table.groupBy("key", "source").agg(F.sum("size").alias("size")).collect()
+    scratch = Scratch(docs.sparkSession, "source-mix")
+    table = scratch.table(table)
+    sources = table.groupBy("key", "source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs")).collect()
     targets = source_targets({r["source"]: r["size"] for r in sources}, rule)
     whole = {r["key"]: min(rule.max_repeats, int(targets[r["source"]] // r["size"])) if r["size"] else 0
              for r in sources}
     left = {r["key"]: round(targets[r["source"]]) - whole[r["key"]] * r["size"] for r in sources}
     goal = {r["key"]: targets[r["source"]] for r in sources}
+    number = {r["key"]: r["docs"] for r in sources}
     first, ranges = dict.fromkeys(left, 0), {k: [] for k in left}
     for _ in range(passes):
-        state = {k: (first[k], left[k], left[k]) for k in left if left[k] > near * goal[k] and first[k] < 1 << _SPAN}
+        state = {k: (first[k], left[k], number[k]) for k in left if left[k] > near * goal[k] and first[k] < 1 << _SPAN}
         if not state:
             break
         for k, (end, spent) in _thresholds(table, state).items():
             ranges[k].append((first[k], end, left[k]))
             first[k], left[k] = end, left[k] - spent
+    scratch.drop()
     rows = [(r["key"], r["size"], float(targets[r["source"]]), whole[r["key"]], ranges[r["key"]]) for r in sources]
     plan = table.sparkSession.createDataFrame(
         rows, "mix_key string, source_size bigint, target double, whole int, "
@@ -149,12 +175,14 @@ def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_c
     own, rows that repeat an id are taken together, and an empty table stays
     empty.
     """
-    size, place = word_count(docs[text_col]), _place(docs[id_col])
-    once = F.exists("ranges", lambda r: (place >= r["first"]) & (place < r["end"]) & (size <= r["most"]))
-    mix = F.struct(size.alias("size"), "source_size", "target",
-                   (F.col("whole") + F.when(once, 1).otherwise(0)).alias("copies"))
-    return docs.join(plan, _key(docs[source_col]) == F.col("mix_key")).select(
-        *[docs[c] for c in docs.columns], mix.alias("mix"))
+    sized = docs.withColumns({"__size": word_count(docs[text_col]), "__place": _place(docs[id_col]),
+                              "__key": _key(docs[source_col])})
+    plan = plan.select(F.struct("*").alias("__plan"))
+    once = F.exists("__plan.ranges", lambda r: (F.col("__place") >= r["first"]) & (F.col("__place") < r["end"])
+                    & (F.col("__size") <= r["most"]))
+    mix = F.struct(F.col("__size").alias("size"), "__plan.source_size", "__plan.target",
+                   (F.col("__plan.whole") + F.when(once, 1).otherwise(0)).alias("copies"))
+    return sized.join(plan, F.col("__key") == F.col("__plan.mix_key")).select(*[sized[c] for c in docs.columns], mix.alias("mix"))
 
 
 def mix_documents(docs: DataFrame, rule: MixRule = MixRule(), **columns: str) -> DataFrame:
