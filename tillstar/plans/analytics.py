@@ -372,10 +372,9 @@ def customer_rfm_scores(orders, products, dates) -> DataFrame:
              .filter(F.col("sale_date").isNotNull() & F.col("user_uuid").isNotNull()))
     per_user = dated.groupBy("user_uuid").agg(
         F.max("sale_date").alias("last"), F.countDistinct("sale_date").alias("frequency"),
-        _revenue_sum("monetary_raw"))
+        _revenue_sum("monetary_raw")).checkpoint()  # one row per customer, read by all that follows
     users = with_global(per_user, per_user.agg(F.max("last").alias("latest")))
-    # One row per customer, reused by three ranks: cut the lineage once.
-    users = users.withColumn("recency_days", F.datediff("latest", "last").cast("int")).checkpoint()
+    users = users.withColumn("recency_days", F.datediff("latest", "last").cast("int"))
     # Recency and frequency take at most one value per day of the sales calendar.
     ranked = rank_by_counts(users, "recency_days", ascending=False, out="r_rank")
     ranked = rank_by_counts(ranked, "frequency", ascending=True, out="f_rank")
