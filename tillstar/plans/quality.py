@@ -3,6 +3,8 @@ duplicate detection."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 from tillstar.functions.text import SENTINEL, is_junk_token
@@ -196,18 +198,27 @@ def card_sharing_groups(w: Warehouse) -> DataFrame:
 def product_co_purchase_pairs(w: Warehouse, k: int = 100) -> DataFrame:
     """The ``k`` product pairs bought by the most customers (two or more).
 
-    Baskets are reduced to distinct (customer, product) pairs first, so each
-    customer contributes at most products-squared pairs however many lines they
-    ordered; adaptive skew-join splitting spreads a very large basket.
+    Baskets are reduced to distinct (customer, product) pairs first. The
+    products with most customers form at least ``k`` pairs, and the ``k``-th
+    best of these is a lower bound: a product with fewer customers than that
+    can't be in the answer, so its pairs are never formed.
     """
     baskets = (w.orders.filter(F.col("user_uuid").isNotNull() & F.col("product_code").isNotNull())
-               .select("user_uuid", "product_code").distinct())
-    a = baskets.withColumnRenamed("product_code", "product_a")
-    b = baskets.withColumnRenamed("product_code", "product_b")
-    pairs = (a.join(b, "user_uuid").filter(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
-             .filter(F.col("customers") >= 2))
-    return top_k(pairs, k, [F.desc("customers"), F.asc("product_a"), F.asc("product_b")])
+               .select("user_uuid", "product_code").distinct().checkpoint())
+    buyers = baskets.groupBy("product_code").agg(F.count(F.lit(1)).alias("buyers"))
+
+    def pairs_of(products: DataFrame, least: int) -> DataFrame:
+        some = baskets.join(products.select("product_code"), "product_code", "left_semi")
+        a, b = (some.select("user_uuid", F.col("product_code").alias(c)) for c in ("product_a", "product_b"))
+        pairs = (a.join(b, "user_uuid").filter(F.col("product_a") < F.col("product_b"))
+                 .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
+                 .filter(F.col("customers") >= least))
+        return top_k(pairs, k, [F.desc("customers"), F.asc("product_a"), F.asc("product_b")])
+
+    popular = top_k(buyers, math.isqrt(2 * k) + 2, [F.desc("buyers"), F.asc("product_code")])
+    best = pairs_of(popular, 2).agg(F.count(F.lit(1)).alias("n"), F.min("customers").alias("least")).first()
+    least = best["least"] if best["n"] == k else 2
+    return pairs_of(buyers.filter(F.col("buyers") >= least), least)
 
 
 def nearby_store_pairs(w: Warehouse, threshold_km: float = 10.0) -> DataFrame:
