@@ -12,12 +12,15 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import posixpath
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tillstar.operators.measures import with_global
 from tillstar.operators.rows import union_by_name
 from tillstar.plans import quality
 from tillstar.plans.warehouse import Warehouse
+from tillstar.schemas import RAW_TABLES
 from tillstar.sources.raw import table_path
 from tillstar.sources.sinks import _fs, path_exists, rename, replace_table
 
@@ -92,3 +95,40 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
     """Run the refresh and report each written table's row count."""
     refresh_warehouse(spark, source_dir, warehouse_dir, max_year)
     return table_counts(spark, warehouse_dir)
+
+
+def refresh_from_sources(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]],
+                         landed_dir: str, warehouse_dir: str) -> DataFrame:
+    """Land sources as raw tables and replace the warehouse tables made from them.
+
+    ``sources`` maps names of raw tables to functions that read their source,
+    such as ``lambda: read_product_catalog(spark, address)``. Returns per source
+    the rows, null cells and characters landed, and the rows its warehouse table
+    then holds. A source that can't be read keeps its old tables; the others are
+    refreshed first, then the failures are raised together.
+    """
+    target_of = {raw: table for table, raw in SOURCES.items()}
+    done, failed = [], []
+    for name, read in sources.items():
+        target = posixpath.join(warehouse_dir, target_of[name])
+        try:
+            replace_table(read().select(*RAW_TABLES[name].names), table_path(landed_dir, name))
+            replace_table(_frame(Warehouse.from_sources(spark, landed_dir), target_of[name]), target)
+        except Exception as error:
+            error.add_note(f"while refreshing {name}")
+            failed.append(error)
+            continue
+        loaded = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        done.append(with_global(_landed_content(Warehouse.from_sources(spark, landed_dir).raw(name), name), loaded))
+    if failed:
+        raise ExceptionGroup("some sources could not be refreshed", failed)
+    return union_by_name(done)
+
+
+def _landed_content(raw: DataFrame, name: str) -> DataFrame:
+    nulls = sum((F.col(c).isNull().cast("bigint") for c in raw.columns), F.lit(0))
+    texts = [c for c, kind in raw.dtypes if kind == "string"]
+    characters = sum((F.coalesce(F.length(c), F.lit(0)).cast("bigint") for c in texts), F.lit(0))
+    return raw.agg(F.count(F.lit(1)).alias("landed_rows"), F.coalesce(F.sum(nulls), F.lit(0)).alias("landed_nulls"),
+                   F.coalesce(F.sum(characters), F.lit(0)).alias("landed_characters")) \
+        .select(F.lit(name).alias("source_name"), "*")

@@ -15,8 +15,9 @@ def read_csv_table(spark: SparkSession, address: str, multi_line: bool = True) -
     Quoted cells may span lines (``multiLine``; such files split per file). A
     blank first header cell is named ``_c0``. Missing-value tokens are left as
     text here; the product cleaner turns its configurable token list into nulls.
+    A row with too few or too many cells, as in a truncated file, raises an error.
     """
-    return (spark.read.option("header", True).option("escape", '"')
+    return (spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
             .option("multiLine", multi_line).option("encoding", "UTF-8")
             .option("inferSchema", False).csv(to_hadoop_uri(address)))
 
