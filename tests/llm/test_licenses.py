@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillstar.llm.license_texts import HEADERS, full_texts
 from tillstar.llm.licenses import NOTICES, TemplateIndex, bigrams, scan_licenses, words
 
 # Made-up texts around real notices.
@@ -39,5 +40,13 @@ def test_size_bounds_lose_no_match():
             assert best is None or (-best[0], best[1]) == min(scores)
 
 
+def test_full_texts_and_file_headers(make_docs):
+    # The copyright line is made up.
+    known = [*full_texts().items(), *((name, text) for name, texts in HEADERS.items() for text in texts)]
+    docs = make_docs(*((i, f"Copyright 2020 Foo\n\n{text}") for i, (_, text) in enumerate(known)))
+    got = {(r.doc_id, r.license) for r in scan_licenses(docs).collect()}
+    assert got >= {(i, name) for i, (name, _) in enumerate(known)}
+
+
 def test_empty_table(make_docs):
     assert scan_licenses(make_docs()).count() == 0

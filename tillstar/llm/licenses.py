@@ -20,6 +20,8 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tillstar.llm.license_texts import HEADERS, full_texts
+
 #: Short notices by which texts name their licence, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -41,6 +43,12 @@ NOTICES = {
 _WORD = re.compile(r"[^\W_]+")
 
 
+def known_templates() -> list[tuple[str, str]]:
+    """(licence, text) of every short notice, file header and full licence text."""
+    short = [(name, text) for kind in (NOTICES, HEADERS) for name, texts in kind.items() for text in texts]
+    return short + sorted(full_texts().items())
+
+
 def words(text: str) -> list[str]:
     """The words of a text in lower case, without punctuation."""
     return _WORD.findall(text.lower())
@@ -100,10 +108,10 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     Returns one row per document and licence: ``(id, license, similarity,
     start, length, matches)`` with the best matching passage (the first of
     equals) by its place in characters, and how many passages matched.
-    ``templates`` lists (licence, text), by default ``NOTICES``. Documents
+    ``templates`` lists (licence, text), by default ``known_templates()``. Documents
     without a match, such as null or empty ones, give no row.
     """
-    templates = templates if templates is not None else [(n, t) for n, texts in NOTICES.items() for t in texts]
+    templates = templates if templates is not None else known_templates()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(templates, threshold)
