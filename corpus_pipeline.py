@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm import exact_dedup, language_id, mixing, ngram_join, packing
 from tillstar.llm.scratch import Scratch
@@ -18,10 +18,11 @@ from tillstar.sources.raw import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language: no text or no letters. The rest get the predicted language."""
-    found = language_id.identify(docs, language_id.train(docs))
-    known = found.filter(F.col("lang_pred") != language_id.UNKNOWN).select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi")
+    """Drop documents without a language: no text or no letters. The rest get the predicted language.
+
+    If no document has a language to learn from, theirs stays null.
+    """
+    return language_id.keep_identified(docs, language_id.train(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.llm.language_id import _gram_counts, build_model, identify, train
+import corpus_pipeline
+from tillstar.llm.language_id import _gram_counts, build_model, identify, keep_identified, train
 
 
 def test_held_out_accuracy(sample):
@@ -66,3 +67,17 @@ def test_texts_without_letters_and_odd_rows(make_docs):
 def test_without_labels(make_docs, rows):
     docs = make_docs(*rows)
     assert [r.lang_pred for r in identify(docs, train(docs)).collect()] == ["und"] * len(rows)
+
+
+def test_kept_documents_get_the_predicted_language(make_docs):
+    docs = make_docs((1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr"), (3, "le chat"), (4, "12 ?!", "en"),
+                     (5, None, "fr"), (6, ""))
+    kept = keep_identified(docs, train(docs))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, "en"), (2, "fr"), (3, "fr")]
+
+
+def test_unlabelled_documents_are_kept(spark, make_docs):
+    docs = make_docs((1, "the cat"), (2, "12 ?!"), (3, None), (4, "le chat"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StringType
 
 #: Bytes in the longest context.
 ORDER = 3
@@ -177,3 +178,25 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), text.alias("text")) \
         .mapInArrow(predict, f"`{id_col}` {kind}, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text",
+                    lang_col: str = "lang") -> DataFrame:
+    """The documents whose text has a letter, with the predicted language in ``lang_col``.
+
+    Each row is decided on its own text, whatever its id. Without a model the
+    languages stay as they are.
+    """
+    kept = docs.filter(F.col(text_col).rlike(r"\p{L}"))
+    if model is None:
+        return kept
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(StringType())
+    def language(texts: pa.Array) -> pa.Array:
+        model, names = shared.value, []
+        for at in range(0, len(texts), 256):
+            names += [model.languages[i] for i in model.code_lengths(texts.slice(at, 256).to_pylist()).argmin(1)]
+        return pa.array(names, pa.string())
+
+    return kept.withColumn(lang_col, language(F.col(text_col).cast("binary")))
