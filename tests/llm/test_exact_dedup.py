@@ -47,5 +47,12 @@ def test_drop_keeps_columns_and_one_text(make_docs):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
 
 
+def test_drop_keeps_one_of_repeated_rows(make_docs):
+    docs = make_docs((1, "a"), (1, "a"), (0, "A"), (2, "b"), (2, "c"), (None, "d"), (None, "D"), (None, "e"), (None, None))
+    kept = drop_exact_copies(docs.unionByName(docs)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [
+        (0, ""), (0, "d"), (0, "e"), (1, "a"), (2, "b"), (2, "c")]
+
+
 def test_empty_table(make_docs):
     assert exact_copies(make_docs()).count() == 0

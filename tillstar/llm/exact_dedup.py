@@ -58,8 +58,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = exact_copies(docs, id_col, text_col).filter("kept") \
-        .select(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__digest")).distinct()
+    """The documents that stay, with all their columns.
+
+    Of rows that repeat an id together with its text any one stays, also if
+    that id is null.
+    """
+    def key(id_: Column, digest: Column) -> Column:
+        return F.concat(digest, F.coalesce(F.concat(F.lit("="), id_.cast("string")), F.lit("")))
+
+    kept = exact_copies(docs, id_col, text_col).filter("kept").select(key(F.col(id_col), F.col("text_sha256")).alias("__key"))
     digest = F.sha2(F.encode(fold_ascii_case(docs[text_col]), "UTF-8"), 256)
-    return docs.join(kept, docs[id_col].eqNullSafe(F.col("__id")) & (digest == F.col("__digest")), "left_semi")
+    # Grouped by the key of the join, so the documents are not dealt out again.
+    return docs.withColumn("__key", key(docs[id_col], digest)).join(kept, "__key", "left_semi") \
+        .dropDuplicates(["__key"]).drop("__key")
