@@ -69,3 +69,11 @@ def test_one_stays(make_docs):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_link(make_docs, rows):
     assert [tuple(r) for r in similar_documents(make_docs(*rows)).collect()] == [(i, 0, i) for i, _ in rows]
+
+
+def test_documents_without_an_id_are_compared_too(make_docs):
+    # Made-up words.
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    docs = make_docs((7, text), (None, f"{text} more"), (None, other), (None, f"{other} more"), (None, "short"), (None, None))
+    kept = [(r.doc_id, (r.text or "")[:2]) for r in keep_one_of_similar(docs).collect()]
+    assert sorted(kept, key=str) == [(7, "a0"), (None, ""), (None, "b0"), (None, "sh")]

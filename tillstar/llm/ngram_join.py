@@ -286,8 +286,12 @@ def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
 def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how: int) -> DataFrame:
     """The documents without those similar to one with a smaller id, with all their columns.
 
-    Of each group of linked documents the smallest id stays.
+    Of each group of linked documents the smallest id stays. Documents without
+    an id are compared too and come after all others, in the order of a hash of
+    their texts.
     """
-    found = similar_documents(docs, id_col=id_col, text_col=text_col, **how)
-    kept = found.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("__id"))
-    return docs.join(kept, docs[id_col] == F.col("__id"), "left_semi")
+    late = F.shiftrightunsigned(F.xxhash64(docs[text_col]), 2) + F.lit(1 << 62)
+    own = F.coalesce(docs[id_col].cast("bigint"), late)
+    found = similar_documents(docs.select(own.alias("doc_id"), docs[text_col].alias("text")), **how)
+    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("__id"))
+    return docs.join(kept, own == F.col("__id"), "left_semi")
