@@ -75,3 +75,18 @@ def test_columns_named_like_the_plan_stay(make_docs):
         .withColumns({name: F.lit(7) for name in ("target", "whole", "ranges", "source_size", "size", "key", "place")})
     mixed = mix_documents(docs, MixRule(share=2))
     assert mixed.columns == docs.columns and mixed.filter("target = 7 and whole = 7").count() == 4
+
+
+@pytest.mark.parametrize("shared", [None, 7])
+def test_documents_that_share_an_id_are_taken_one_by_one(make_docs, shared):
+    # Made-up texts of ten words.
+    docs = make_docs(*((shared if i % 3 else i, f"t{i}" + " a" * 9, "en", "s") for i in range(300)))
+    taken = [r["size"] * r.copies for r in with_copies(docs, plan_mix(docs)).select("mix.*").collect()]
+    assert 4490 <= sum(taken) <= 4500
+
+
+def test_repeated_rows_beyond_the_budget_are_passed_over(make_docs):
+    # The repeats hold 600 words and never fit into the 575 that are left; the others hold 550.
+    docs = make_docs(*[(1000, "x" + " a" * 9, "en", "s")] * 60, *((i, f"t{i}" + " a" * 9, "en", "s") for i in range(55)))
+    taken = [r["size"] * r.copies for r in with_copies(docs, plan_mix(docs)).select("mix.*").collect()]
+    assert sum(taken) == 1150 + 550

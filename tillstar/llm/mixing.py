@@ -1,8 +1,9 @@
 """Mix sources to target weights by hash thresholds, without sorting documents.
 
-A document's place in its source is the hash of its id. Sizes are summed by
-source and hash bucket; the bucket in which a source's running total crosses its
-budget is refined until its documents have a bucket each. Documents
+A document's place in its source is the hash of its id, and of its text among
+those that share an id. Sizes are summed by source and hash bucket; the bucket in
+which a source's running total crosses its budget is refined until its documents
+have a bucket each. Documents
 below that threshold are taken. What then remains of the budget is smaller than
 the next document, and later passes spend it in the same way on documents beyond
 the threshold that still fit. Only histograms are shuffled, and the finished
@@ -20,8 +21,8 @@ from pyspark.sql.types import LongType
 
 from tillstar.llm.scratch import Scratch
 
-#: Bits of a document's hash, and how many of them one histogram of a large range resolves.
-_SPAN, LEVEL_BITS = 48, 12
+#: Bits of a document's place, how many of them its text gives, and how many one histogram of a large range resolves.
+_SPAN, _TEXT_BITS, LEVEL_BITS = 62, 20, 12
 #: A range with no more documents than this is resolved to single documents at once.
 FEW_DOCS = 1 << LEVEL_BITS
 #: A plan of at most this many sources is broadcast; a larger one is joined as usual.
@@ -85,12 +86,13 @@ def _key(source: Column) -> Column:
     return F.when(source.isNull(), F.lit("null")).otherwise(F.concat(F.lit("="), source.cast("string")))
 
 
-def _place(id_col: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), id_col), 64 - _SPAN)
+def _place(id_col: Column, text: Column) -> Column:
+    first = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), id_col), 64 - _SPAN + _TEXT_BITS)
+    return F.shiftleft(first, _TEXT_BITS) + F.shiftrightunsigned(F.xxhash64(F.lit("mix"), text), 64 - _TEXT_BITS)
 
 
-def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dict[str, tuple[int, int]]:
-    """Per source the highest threshold whose documents fit the budget, and their total size.
+def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dict[str, tuple[int, int, int]]:
+    """Per source the highest threshold whose documents fit the budget, their total size, and where to go on.
 
     ``state`` gives for every key (first place, budget, number of documents).
     Only documents no larger than the budget count.
@@ -120,10 +122,11 @@ def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dic
             r = found.get(k)
             spent = r["spent"] if r and r["spent"] is not None else spent
             if r is None or r["at"] is None:  # all of it fits
-                done[k] = (end, spent)
+                done[k] = (end, spent, end)
                 continue
             start = r["at"]["bucket"] << width
-            done[k] = (max(first, start), spent)
+            # Documents that share one place and don't fit together are passed over.
+            done[k] = (max(first, start), spent, max(first, start) if width else start + 1)
             if width and r["at"]["docs"] > 1:
                 further.append((k, budget, max(first, start), start + (1 << width), spent, bits(r["at"]["docs"], width)))
         open_ = further
@@ -140,7 +143,7 @@ def plan_mix(docs: DataFrame, rule: MixRule = MixRule(), near: float = 0.001, pa
     below ``near`` times its target. The driver holds one row per source.
     """
     table = docs.select(_key(F.col(source_col)).alias("key"), F.col(source_col).cast("string").alias("source"),
-                        word_count(F.col(text_col)).alias("size"), _place(F.col(id_col)).alias("place"))
+                        word_count(F.col(text_col)).alias("size"), _place(F.col(id_col), F.col(text_col)).alias("place"))
     scratch = Scratch(docs.sparkSession, "source-mix")
     table = scratch.table(table)
     sources = table.groupBy("key", "source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs")).collect()
@@ -155,9 +158,9 @@ def plan_mix(docs: DataFrame, rule: MixRule = MixRule(), near: float = 0.001, pa
         state = {k: (first[k], left[k], number[k]) for k in left if left[k] > near * goal[k] and first[k] < 1 << _SPAN}
         if not state:
             break
-        for k, (end, spent) in _thresholds(table, state).items():
+        for k, (end, spent, beyond) in _thresholds(table, state).items():
             ranges[k].append((first[k], end, left[k]))
-            first[k], left[k] = end, left[k] - spent
+            first[k], left[k] = beyond, left[k] - spent
     scratch.drop()
     rows = [(r["key"], r["size"], float(targets[r["source"]]), whole[r["key"]], ranges[r["key"]]) for r in sources]
     plan = table.sparkSession.createDataFrame(
@@ -172,10 +175,10 @@ def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_c
 
     ``copies`` is how often the mix takes the document. Reruns agree, however
     the rows are partitioned. Null text has size 0, null is a source of its
-    own, rows that repeat an id are taken together, and an empty table stays
-    empty.
+    own, rows that repeat an id and its text are taken together, and an empty
+    table stays empty.
     """
-    sized = docs.withColumns({"__size": word_count(docs[text_col]), "__place": _place(docs[id_col]),
+    sized = docs.withColumns({"__size": word_count(docs[text_col]), "__place": _place(docs[id_col], docs[text_col]),
                               "__key": _key(docs[source_col])})
     plan = plan.select(F.struct("*").alias("__plan"))
     once = F.exists("__plan.ranges", lambda r: (F.col("__place") >= r["first"]) & (F.col("__place") < r["end"])
