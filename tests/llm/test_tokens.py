@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillstar.llm.encoding import TextEncoder
@@ -107,9 +108,9 @@ def test_counts_match_a_unigram_tokenizer(sample, tokenizer_dir, byte_pieces):
     vocabulary = [("<unk>", -50.0), *pieces]
     model = models.Unigram([*vocabulary, *extra], 0, byte_pieces)
     tokenizer = Tokenizer(model)
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
     counter = PieceCounter([*vocabulary, *extra], byte_pieces)
-    texts = [t.replace("<|endoftext|>", "") for t in ODD_TEXTS] + ["ሀሁ x", " ሀ"] + [
+    texts = [t.replace("<|endoftext|>", "") for t in ODD_TEXTS] + ["ሀሁ x", " ሀ", "if a:\n        b  c", "    a", "a   ", "  "] + [
         r.text or "" for r in sample("odd").select("text").limit(150).collect()]
     assert [counter.total(t) for t in texts] == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
 
@@ -125,3 +126,13 @@ def test_ties_go_to_the_longest_last_piece():
 def test_count_query_rows(make_docs, tokenizer_dir):
     got = count_tokens(make_docs((1, None), (2, ""), (2, ""), (3, "a")), os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
     assert sorted(map(tuple, got.collect())) == [(1, 0), (2, 0), (2, 0), (3, 1)]
+
+
+def test_unigram_files_keep_their_scores(scratch):
+    # Made-up training text.
+    path = os.path.join(scratch, "own")
+    SentencePieceTrainer.train(sentence_iterator=iter(["the cat sat on the mat", "a dog ate the hat"] * 20), model_prefix=path,
+                               model_type="unigram", vocab_size=30, hard_vocab_limit=False, minloglevel=2)
+    model = SentencePieceProcessor(model_file=f"{path}.model")
+    pieces, _ = ranked_vocabulary(f"{path}.model")
+    assert pieces and all(score == model.get_score(model.piece_to_id(piece)) for piece, score in pieces)

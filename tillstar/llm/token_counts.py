@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
+#: A word with the spaces before it, but for the first.
+_SPACED = re.compile(" ( *[^ ]*)")
 _UNKNOWN_PENALTY = 10.0
 _COUNTERS: dict[tuple[str, int], "PieceCounter"] = {}
 
@@ -28,15 +31,20 @@ _COUNTERS: dict[tuple[str, int], "PieceCounter"] = {}
 def ranked_vocabulary(path: str) -> tuple[list[tuple[str, float]], bool]:
     """Pieces and scores of a SentencePiece file, and whether it has byte pieces.
 
-    A file of merge ranks holds no probabilities. Its piece of rank r then
-    scores -ln(r + 1), as frequencies fall with rank by Zipf's law.
+    A unigram file gives its own scores. A file of merge ranks holds no
+    probabilities. Its piece of rank r then scores -ln(r + 1), as frequencies
+    fall with rank by Zipf's law.
     """
-    from sentencepiece import SentencePieceProcessor
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2 as proto
 
     model = SentencePieceProcessor(model_file=path)
     plain = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    has_bytes = any(map(model.is_byte, range(model.vocab_size())))
+    kind = proto.ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type
+    if kind == proto.TrainerSpec.UNIGRAM:
+        return [(model.id_to_piece(i), model.get_score(i)) for i in plain], has_bytes
     ranks = {i: r for r, i in enumerate(sorted(plain, key=lambda i: (-model.get_score(i), i)))}
-    return [(model.id_to_piece(i), -math.log(ranks[i] + 1)) for i in plain], any(map(model.is_byte, range(model.vocab_size())))
+    return [(model.id_to_piece(i), -math.log(ranks[i] + 1)) for i in plain], has_bytes
 
 
 class PieceCounter(defaultdict):
@@ -60,7 +68,7 @@ class PieceCounter(defaultdict):
 
     def count(self, word: str) -> int:
         """Number of pieces of the best split of a word with the space before it."""
-        word = SPACE + word
+        word = SPACE + word.replace(" ", SPACE)
         ends = defaultdict(list)
         for last, match in self.automaton.iter(word):
             ends[last].append(match)
@@ -82,7 +90,9 @@ class PieceCounter(defaultdict):
         return pieces[-1]
 
     def total(self, text: str) -> int:
-        """Tokens of a whole text: each space starts a word and belongs to it."""
+        """Tokens of a whole text: each run of spaces starts a word and belongs to it."""
+        if "  " in text:
+            return sum(map(self.__getitem__, _SPACED.findall(text if text[0] == " " else " " + text)))
         words = text.split(" ")
         if len(words) > 1 and not words[0]:
             del words[0]  # the text brings its own first space
