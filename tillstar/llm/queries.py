@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillstar.llm import (chat, exact_dedup, language_id, licenses, mixing, ngram_join, packing, token_counts,
-                          token_files, vector_search)
+from tillstar.llm import (chat, exact_dedup, language_id, lexical_search, licenses, mixing, ngram_join, packing, sharding,
+                          token_counts, token_files, vector_search)
 from tillstar.llm.scratch import Scratch
 from tillstar.sources.raw import table_path
 
@@ -94,3 +94,15 @@ def unigram_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best inner products for every hundredth vector."""
     return vector_search.search(_read(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by their words."""
+    return lexical_search.rank_documents(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly the same number of bytes."""
+    dealt = sharding.shard_documents(_read(spark, source_dir, "documents"), 24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
