@@ -12,22 +12,18 @@ from tillstar.llm import spelling
 from tillstar.llm.spelling import spelling_variants
 
 
-def is_near(a, b):
-    if abs(len(a) - len(b)) > 1 or a == b:
-        return False
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    short, long = sorted((a, b), key=len)
-    return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+def near_words(word, words, letters):
+    """Words that one deleted, inserted or replaced letter makes of ``word``."""
+    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    edits = {a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters} | {a + c + b[1:] for a, b in cuts if b for c in letters}
+    return [e for e in edits - {word} if e in words]
 
 
 def brute_force(texts, ratio=5):
     counts = Counter(w for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")))
     words = {w: n for w, n in counts.items() if len(w) >= 6 and n >= 5}
-    by_length, out, form = {}, [], {}
-    for w in words:
-        by_length.setdefault(len(w), []).append(w)
-    near = {w: [v for k in (-1, 0, 1) for v in by_length.get(len(w) + k, []) if is_near(w, v)] for w in words}
+    letters, out, form = set("".join(words)), [], {}
+    near = {w: near_words(w, words, letters) for w in words}
     for w, n in words.items():
         best = min(near[w], key=lambda v: (-words[v], v), default=None)
         form[w] = best if best and words[best] >= ratio * n else None
@@ -58,7 +54,7 @@ def test_chains_ties_and_full_filters(make_docs, monkeypatch, bits):
     for word, n in (("letters", 900), ("leters", 170), ("letrs", 90), ("lleters", 30), ("lletera", 5), ("Éclairs", 40), ("éclairs", 8),
                     ("Éclaixs", 40), ("Éclaiss", 7), ("aaaaaaa", 30), ("aaaaaa", 6), ("été×÷ÿ", 6), ("été×÷þ", 31), ("rarest", 4)):
         texts += [word] * n
-    texts += ["x" * 3000 + "y"] * 6 + ["x" * 3001] * 35 + ["x" * 64] * 5 + ["x" * 63] * 25
+    texts += ["x" * 600 + "y"] * 6 + ["x" * 601] * 35 + ["x" * 64] * 5 + ["x" * 63] * 25
     draw.shuffle(texts)
     docs = [(i, draw.choice([" ", "1", ", ", "€", "\n"]).join(texts[i::40])) for i in range(40)] + [(None, None), (1, ""), (1, "ab " * 9)]
     assert rows(spelling_variants(make_docs(*docs))) == brute_force([t for _, t in docs])
