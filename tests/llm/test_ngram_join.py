@@ -77,3 +77,26 @@ def test_documents_without_an_id_are_compared_too(make_docs):
     docs = make_docs((7, text), (None, f"{text} more"), (None, other), (None, f"{other} more"), (None, "short"), (None, None))
     kept = [(r.doc_id, (r.text or "")[:2]) for r in keep_one_of_similar(docs).collect()]
     assert sorted(kept, key=str) == [(7, "a0"), (None, ""), (None, "b0"), (None, "sh")]
+
+
+def test_unrelated_documents_that_share_an_id_stay(make_docs):
+    """Made-up words."""
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    docs = make_docs((1, text), (1, other), (0, f"{text} more"), (2, "short one"), (2, f"{other} more"))
+    assert sorted((r.doc_id, r.text[:2]) for r in keep_one_of_similar(docs).collect()) == [(0, "a0"), (1, "b0"), (2, "sh")]
+    groups = sorted((r.doc_id, r.component_id) for r in similar_documents(docs).collect())
+    assert groups == [(0, 0), (1, 0), (1, 1), (2, 1), (2, 2)]
+
+
+def test_one_large_group_with_outliers(make_docs, monkeypatch):
+    """Copies with so many changed words (made up) that many pairs lie about the threshold."""
+    monkeypatch.setattr(ngram_join, "_LONG", 4)
+    monkeypatch.setattr(ngram_join, "_STARS", 2)
+    draw, rows = random.Random(8), []
+    for i in range(260):
+        words = [f"w{k}" for k in range(150)]
+        for _ in range(draw.choice([1, 2, 3, 4, 5, 6])):
+            at = draw.randrange(148)
+            words[at:at + draw.choice([1, 2])] = draw.choice([[f"x{i}"], [], ["again"]])
+        rows.append((i, " ".join(words)))
+    assert sorted(map(tuple, similar_documents(make_docs(*rows)).collect())) == brute_force(rows)

@@ -16,16 +16,23 @@ documents meet.
 4. In long lists every member is first compared with the one that shares most
    lists, a few times over. Members that are connected by then need no comparison, so a
    thousand near copies cost thousands of comparisons, not millions.
-5. All pairs that share a list and are not connected yet are counted. A pair that
-   shares too little of its prefixes can't be similar. Of the others, the pair
-   that shares most is compared first for any two components, a few times over,
-   then every pair whose components are still apart.
+5. Members still apart from a large group are mostly not similar to any of it, which
+   takes no comparison with all of it. What each member differs in from one pivot tells
+   how far any two are apart: two that aren't both similar to the pivot are similar only
+   if they share differences. So members meet again in lists per difference, and the
+   number of shared ones decides. By the triangle inequality of the Jaccard distance, a
+   member near the pivot has no links beyond some distance from it and is then done.
+6. All pairs that share a list and are not connected yet are compared: the pair that
+   shares most of its prefixes first for any two components, then every pair whose
+   components are still apart. A pair takes part only where both sets are long enough
+   from the shared shingle on.
 
 Links are decided on the full sets in whole numbers.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -43,8 +50,8 @@ FREQUENT = 1 << 20
 _RUN, _OFTEN = 1 << 20, 2
 #: Members of longer lists are compared with one of them first, so many times at most.
 _LONG, _STARS = 24, 6
-#: Times that the best pair of any two components is compared before all that are left.
-_BEST = 4
+#: Members as similar as this to a pivot, in percent, are done with all of its list; pivots are taken so many times.
+_DONE, _PIVOTS = 60, 3
 #: Documents to compare are found again by this many bits of a hash.
 _BITS = 22
 
@@ -122,12 +129,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
     Returns ``(id, n_shingles, component_id)``, one row per input row: the size
     of the document's set of ``size``-word shingles and the smallest id that
     links reach, itself included. Null and empty texts have no shingles and no
-    links. Rows that repeat an id give repeated rows; ids must not be null. An
-    empty table gives no rows.
+    links. Rows that repeat an id are documents of their own, and a group without any
+    id has a null ``component_id``. An empty table gives no rows.
+    """
+    scratch = Scratch(docs.sparkSession, "ngram-join")
+    signed, sets = _linked(docs, percent, size, id_col, text_col, scratch)
+    result = signed.join(sets.select("digest", F.col("first.doc").alias("component_id")), "digest", "left").select(
+        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
+    result = Scratch(docs.sparkSession, "ngram-join-result").table(result)
+    scratch.drop()
+    return result
+
+
+def _key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """Tells documents apart, also those that share an id or have none."""
+    return F.xxhash64(docs[id_col].cast("bigint"), docs[text_col])
+
+
+def _linked(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str,
+            scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Every document with the digest of its set, and for each set the first document of its group.
+
+    The first has the smallest id; those without an id come last.
     """
     spark = docs.sparkSession
-    scratch = Scratch(spark, "ngram-join")
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(_key(docs, id_col, text_col).alias("id"), F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text"),
+                        docs[id_col].cast("bigint").alias("doc"))
     shared = spark.sparkContext.broadcast(_frequent(texts, size, scratch))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,131 +168,193 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
             ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
             values = pa.array(np.concatenate(firsts).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest, pa.binary()),
+                [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest, pa.binary()),
                  pa.array(group, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), values)],
-                ["id", "n", "digest", "prefix_group", "prefix"])
+                ["id", "doc", "n", "digest", "prefix_group", "prefix"])
 
     signed = scratch.table(texts.mapInArrow(
-        sign, "id bigint, n bigint, digest binary, prefix_group binary, prefix array<bigint>"))
+        sign, "id bigint, doc bigint, n bigint, digest binary, prefix_group binary, prefix array<bigint>"))
     full = signed.filter("n > 0")
     # One member per different set; its copies follow it in the end.
-    members = full.groupBy("digest", "prefix_group", "n").agg(F.min("id").alias("id"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "id")).alias("first")
+    members = full.groupBy("digest", "prefix_group", "n").agg(F.min("id").alias("id"), first)
     groups = members.groupBy("prefix_group").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("members"))
-    members = scratch.table(members.join(groups, "prefix_group").select("id", "n", "digest", "leader", "members"))
+    members = scratch.table(members.join(groups, "prefix_group").select("id", "n", "digest", "first", "leader", "members"))
     leaders = members.filter("id = leader").select("id", F.col("members").cast("int").alias("members"))
     by_shingle = full.select("id", "prefix").join(leaders, "id") \
-        .select(F.col("id").alias("leader"), "members", F.explode("prefix").alias("shingle"))
+        .select(F.col("id").alias("leader"), "members", F.posexplode("prefix").alias("pos", "shingle"))
     sets_here = F.sum("members").over(Window.partitionBy("shingle"))
-    met = by_shingle.withColumn("sets", sets_here).filter("sets > 1").select("leader", "shingle", "sets")
-    lists = scratch.table(met.join(members.select("leader", "id", "n"), "leader").select("shingle", "sets", "id", "n"))
+    met = by_shingle.withColumn("sets", sets_here).filter("sets > 1").select("leader", "shingle", "sets", "pos")
+    lists = scratch.table(met.join(members.select("leader", "id", "n"), "leader").select("shingle", "sets", "id", "n", "pos"))
 
-    compare = _Comparison(texts, full, percent, size, scratch)
-    links, used, long = None, None, lists.filter(F.col("sets") > _LONG).withColumn("component", F.col("id"))
+    compare = _Comparison(texts, lists, full, percent, size, scratch)
+    links, used, long = [], None, lists.filter(F.col("sets") > _LONG).withColumn("component", F.col("id"))
     for turn in range(_STARS):
         if not _many_apart(long):
             break
-        # A copy with few changes shares most lists, so it is the best one to compare others with.
-        lists_of = long.groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
-        lists_of = lists_of if used is None else lists_of.join(used, "id", "left_anti")
-        hubs = scratch.table(long.join(lists_of, "id").groupBy("shingle").agg(
-            F.max_by(F.struct("id", "n", "component"), F.struct("lists", "id")).alias("hub")))
+        hubs = scratch.table(_hubs(long, used))
         now = hubs.select("hub.id").distinct()
         used = now if used is None else used.unionByName(now)
         pairs = long.join(hubs, "shingle").filter(F.col("component") != F.col("hub.component")) \
             .select(F.col("id").alias("a"), F.col("hub.id").alias("b"), "n", F.col("hub.n").alias("m")).distinct()
         found, compared = compare.similar(compare.share_prefixes(pairs))
-        links = found if links is None else links.unionByName(found)
+        links.append(found)
         if 20 * found.count() < compared:  # what is left is mostly not similar
             break
         long = scratch.table(_with_component(lists.filter(F.col("sets") > _LONG), links))
-    rest = _with_component(lists, links) if links is not None else lists.withColumn("component", F.col("id"))
-    mixed = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = scratch.table(rest.join(mixed.select("shingle"), "shingle", "left_semi"))
-    other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    pairs = scratch.table(rest.withColumnRenamed("id", "a").join(other, "shingle")
-                          .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & compare.sizes_fit())
-                          .groupBy("a", "b", "n", "m", "component", "other").agg(F.count(F.lit(1)).alias("shared"))
-                          .filter(compare.can_reach("shared")).select("a", "b", "component", "other", "shared"))
-    for _ in range(_BEST):
-        best = pairs.groupBy(F.least("component", "other"), F.greatest("component", "other")) \
-            .agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("best")).select("best.*")
-        found, compared = compare.similar(best)
-        links = found if links is None else links.unionByName(found)
-        component = connected_components(links, "a", "b")
-        pairs = pairs.select("a", "b", "shared").join(best, ["a", "b"], "left_anti")
-        for end, label in (("a", "component"), ("b", "other")):
-            pairs = pairs.join(component.select(F.col("node").alias(end), F.col("component").alias(label)), end, "left") \
-                .withColumn(label, F.coalesce(label, end))
-        pairs = scratch.table(pairs.filter("component != other").select("a", "b", "component", "other", "shared"))
-        if pairs.count() <= compared or 20 * found.count() < compared:
+    long = lists.filter(F.col("sets") > _LONG)
+    for turn in range(_PIVOTS):
+        long = scratch.table(_mixed(_with_component(long.select(lists.columns), links)))
+        if not _many_apart(long):
             break
-    found, _ = compare.similar(pairs.select("a", "b"))
-    links = links.unionByName(found)
-
-    component = connected_components(links, "a", "b")
-    ids = members.select("digest", F.col("id").alias("node")).join(component, "node", "left") \
-        .select("digest", F.coalesce("component", "node").alias("component_id"))
-    result = signed.select("id", "n", "digest").join(ids, "digest", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
-    result = Scratch(spark, "ngram-join-result").table(result)
-    scratch.drop()
-    return result
-
+        found, long = compare.by_pivot(long, _hubs(long, None))
+        links.append(found)
+    rest = long.select(lists.columns).unionByName(lists.filter(F.col("sets") <= _LONG))
+    rest = scratch.table(_mixed(_with_component(rest, links)))
+    pairs = scratch.table(compare.share_prefixes(compare.meet(rest)))
+    pairs = _apart(pairs, links)
+    best = pairs.groupBy(F.least("component", "other"), F.greatest("component", "other")) \
+        .agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("best")).select("best.*")
+    links.append(compare.similar(best)[0])
+    links.append(compare.similar(_apart(pairs, links).join(best, ["a", "b"], "left_anti").select("a", "b"))[0])
+    links = _all(links)
 
-class _Comparison:
-    """Compares pairs (a, b) of documents with sets of n and m shingles."""
-
-    def __init__(self, texts: DataFrame, signed: DataFrame, percent: int, size: int, scratch: Scratch):
-        self.texts, self.signed, self.percent, self.size, self.scratch = texts, signed, percent, size, scratch
-
-    def sizes_fit(self) -> Column:
-        n, m = F.col("n"), F.col("m")
-        return (n * 100 >= m * self.percent) & (m * 100 >= n * self.percent)
-
-    def can_reach(self, shared: str) -> Column:
-        """Whether a pair that shares so many prefix shingles can be similar.
+    component = connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    sets = members.join(component, "id", "left").select("digest", "first", F.coalesce("component", "id").alias("component"))
+    firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
+    return signed, scratch.table(sets.drop("first").join(firsts, "component").select("digest", "first"))
 
-        Beyond their prefixes two sets share at most what the larger rest holds.
-        """
-        n, m = F.col("n"), F.col("m")
-        rest = F.ceil(F.greatest(n, m) * self.percent / 100) - 1
-        return (F.col(shared) + rest) * (100 + self.percent) >= (n + m) * self.percent
 
-    def share_prefixes(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose sizes and prefixes allow similar sets."""
-        left, right = (self.signed.select(F.col("id").alias(c), F.col("prefix").alias(f"{c}_prefix")) for c in "ab")
-        shared = F.size(F.array_intersect("a_prefix", "b_prefix"))
-        return pairs.filter(self.sizes_fit()).join(left, "a").join(right, "b").withColumn("shared", shared) \
-            .filter(self.can_reach("shared")).select("a", "b")
+class _Comparison:
+    """Compares pairs (a, b) of documents with sets of n and m shingles.
 
-    def similar(self, pairs: DataFrame) -> tuple[DataFrame, int]:
-        """The pairs whose full sets are similar, and how many were compared.
+    The full sets of all documents that share a list are written once.
+    """
 
-        The documents in question are read again for their full sets.
-        """
-        pairs = self.scratch.table(pairs)
+    def __init__(self, texts: DataFrame, lists: DataFrame, signed: DataFrame, percent: int, size: int, scratch: Scratch):
+        self.signed, self.percent, self.scratch = signed, percent, scratch
         place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _BITS)
-        ends = pairs.select(F.col("a").alias("id")).distinct().unionByName(pairs.select(F.col("b").alias("id")).distinct())
-        asked = ends.select(place.alias("place")).distinct().toArrow()
+        asked = lists.select(place.alias("place")).distinct().toArrow()
         wanted = np.zeros(1 << _BITS, bool)
         wanted[asked.column(0).to_numpy()] = True
-        shared, size = self.texts.sparkSession.sparkContext.broadcast(np.packbits(wanted)), self.size
+        shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
         def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = np.unpackbits(shared.value).astype(bool)
             for batch in batches:
-                batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
+                batch = batch.filter(pa.array(wanted[batch.column(3).to_numpy()]))
                 for some, texts in _batches(iter([batch]), 1):
                     sets = [np.unique(s) for s in shingles(texts, size)]
                     ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(
                         pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["id", "shingles"])
 
-        sets = self.scratch.table(self.texts.withColumn("place", place).mapInArrow(whole, "id bigint, shingles array<bigint>"))
-        left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+        self.sets = scratch.table(texts.withColumn("place", place).mapInArrow(whole, "id bigint, shingles array<bigint>"))
+
+    def similar_enough(self, common: Column, both: Column, percent: int | None = None) -> Column:
+        """Whether so many common elements make sets of ``both`` elements in sum similar."""
+        percent = self.percent if percent is None else percent
+        return common * (100 + percent) >= both * percent
+
+    def share_prefixes(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose sizes and prefixes allow similar sets, and how much of the prefixes they share.
+
+        Beyond their prefixes two sets share at most what the larger rest holds.
+        """
+        n, m = F.col("n"), F.col("m")
+        sizes_fit = (n * 100 >= m * self.percent) & (m * 100 >= n * self.percent)
+        left, right = (self.signed.select(F.col("id").alias(c), F.col("prefix").alias(f"{c}_prefix")) for c in "ab")
+        rest = F.ceil(F.greatest(n, m) * self.percent / 100) - 1
+        return pairs.filter(sizes_fit).join(left, "a").join(right, "b") \
+            .withColumn("shared", F.size(F.array_intersect("a_prefix", "b_prefix"))) \
+            .filter(self.similar_enough(F.col("shared") + rest, n + m)).select("a", "b", "shared")
+
+    def meet(self, lists: DataFrame) -> DataFrame:
+        """All pairs of different components that can be similar by the place of a shingle they share."""
+        n, m = F.col("n"), F.col("m")
+        other = lists.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("pos").alias("pos_b"),
+                             F.col("component").alias("other"))
+        return lists.withColumnRenamed("id", "a").join(other, "shingle").filter(
+            (F.col("a") < F.col("b")) & (F.col("component") != F.col("other"))
+            & self.similar_enough(F.least(n - F.col("pos"), m - F.col("pos_b")), n + m)).select("a", "b", "n", "m").distinct()
+
+    def _with_sets(self, pairs: DataFrame) -> DataFrame:
+        left, right = (self.sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+        return pairs.join(left, "a").join(right, "b")
+
+    def similar(self, pairs: DataFrame) -> tuple[DataFrame, int]:
+        """The pairs whose full sets are similar, and how many were compared."""
+        pairs = self.scratch.table(pairs.select("a", "b"))
         common = F.size(F.array_intersect("a_set", "b_set"))
-        enough = common * (100 + self.percent) >= self.percent * (F.size("a_set") + F.size("b_set"))
-        return self.scratch.table(pairs.join(left, "a").join(right, "b").filter(enough).select("a", "b")), pairs.count()
+        enough = self.similar_enough(common, F.size("a_set") + F.size("b_set"))
+        return self.scratch.table(self._with_sets(pairs).filter(enough).select("a", "b")), pairs.count()
+
+    def by_pivot(self, lists: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links of all members near their list's pivot, and the lists without these members."""
+        pivots = hubs.select("shingle", F.col("hub.id").alias("b"))
+        lists = lists.join(pivots, "shingle")
+        pairs = lists.select(F.col("id").alias("a"), "b", "component").distinct()
+        beyond, lacked = F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set")
+        differing = self._with_sets(pairs).select(
+            "a", "b", "component", F.size("a_set").alias("n"), F.size("b_set").alias("m"), F.concat(beyond, lacked).alias("differ")) \
+            .withColumn("d", F.size("differ"))
+        common, both = (F.col("n") + F.col("m") - F.col("d")) / 2, F.col("n") + F.col("m")
+        near = self.scratch.table(
+            differing.filter(self.similar_enough(common, both, _DONE - (100 - self.percent)))
+            .withColumn("linked", self.similar_enough(common, both)).withColumn("done", self.similar_enough(common, both, _DONE)))
+
+        each = near.select("a", "b", "component", "n", "m", "d", "linked", F.explode("differ").alias("shingle"))
+        met = each.join(each.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"), ["b", "shingle"])
+        # Differences that others have too. With a document that isn't similar to the pivot, more than half must be shared.
+        common_ones = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("r"))
+        spread = 100 - self.percent
+        can_link = ~F.col("linked") | ((F.col("r") * 2 - F.col("d")) * (100 + self.percent) > (F.col("m") - F.col("n")) * spread)
+        met = self.scratch.table(met.join(common_ones, ["a", "b"]).filter(can_link)
+                                 .select("a", "b", "component", "n", "d", "r", "linked", "shingle"))
+        other = met.select("b", "shingle", *(F.col(c).alias(f"{c}2") for c in ("a", "component", "n", "d", "r", "linked")))
+
+        def close(shared: Column) -> Column:
+            return (F.col("d") + F.col("d2") - shared * 2) * (100 + self.percent) <= (F.col("n") + F.col("n2")) * spread
+
+        pairs = met.join(other, ["b", "shingle"]).filter(
+            (F.col("a") < F.col("a2")) & (F.col("component") != F.col("component2")) & ~(F.col("linked") & F.col("linked2"))
+            & close(F.least("r", "r2")))
+        found = pairs.groupBy("b", "a", "a2", "n", "n2", "d", "d2").agg(F.count(F.lit(1)).alias("shared")) \
+            .filter(close(F.col("shared"))).select("a", F.col("a2").alias("b"))
+        found = self.scratch.table(found.unionByName(near.filter("linked AND a != b").select("a", "b")).distinct())
+        done = near.filter("done").select(F.col("a").alias("id"), "b")
+        return found, self.scratch.table(lists.join(done, ["id", "b"], "left_anti").drop("b"))
+
+
+def _all(links: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, links)
+
+
+def _hubs(lists: DataFrame, used: DataFrame | None) -> DataFrame:
+    """For each list the member that is in most lists and not among the used ones.
+
+    A copy with few changes shares most lists, so it is the best one to compare others with.
+    """
+    lists_of = lists.groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
+    lists_of = lists_of if used is None else lists_of.join(used, "id", "left_anti")
+    return lists.join(lists_of, "id").groupBy("shingle").agg(
+        F.max_by(F.struct("id", "n", "component"), F.struct("lists", "id")).alias("hub"))
+
+
+def _mixed(lists: DataFrame) -> DataFrame:
+    """The lists whose members aren't all connected."""
+    mixed = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return lists.join(mixed.select("shingle"), "shingle", "left_semi")
+
+
+def _apart(pairs: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """The pairs that links don't connect, with the components of both."""
+    pairs = pairs.select("a", "b", "shared")
+    component = connected_components(_all(links), "a", "b") if links else None
+    for end, label in (("a", "component"), ("b", "other")):
+        pairs = pairs.withColumn(label, F.col(end)) if component is None else pairs.join(
+            component.select(F.col("node").alias(end), F.col("component").alias(label)), end, "left").withColumn(label, F.coalesce(label, end))
+    return pairs.filter("component != other")
 
 
 def _many_apart(lists: DataFrame) -> bool:
@@ -276,22 +365,25 @@ def _many_apart(lists: DataFrame) -> bool:
     return bool(apart["n"]) and apart["apart"] > 4 * apart["n"]
 
 
-def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
+def _with_component(lists: DataFrame, links: list[DataFrame]) -> DataFrame:
     """Adds each member's component; members without links are their own."""
-    component = connected_components(links, "a", "b").withColumnRenamed("node", "id")
-    return lists.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")) \
-        .select("shingle", "sets", "id", "n", "component")
+    if not links:
+        return lists.withColumn("component", F.col("id"))
+    component = connected_components(_all(links), "a", "b").withColumnRenamed("node", "id")
+    return lists.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how: int) -> DataFrame:
+def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
+                        size: int = 5) -> DataFrame:
     """The documents without those similar to one with a smaller id, with all their columns.
 
-    Of each group of linked documents the smallest id stays. Documents without
-    an id are compared too and come after all others, in the order of a hash of
-    their texts.
+    Of each group of linked documents the smallest id stays. Documents without an
+    id come after all others, in the order of a hash. Unrelated documents that share an
+    id all stay, and so do rows that repeat both id and text.
     """
-    late = F.shiftrightunsigned(F.xxhash64(docs[text_col]), 2) + F.lit(1 << 62)
-    own = F.coalesce(docs[id_col].cast("bigint"), late)
-    found = similar_documents(docs.select(own.alias("doc_id"), docs[text_col].alias("text")), **how)
-    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("__id"))
-    return docs.join(kept, own == F.col("__id"), "left_semi")
+    scratch = Scratch(docs.sparkSession, "ngram-join")
+    signed, sets = _linked(docs, percent, size, id_col, text_col, scratch)
+    kept = sets.select(F.col("first.id").alias("__key")).distinct().unionByName(signed.filter("n = 0").select(F.col("id").alias("__key")))
+    kept = Scratch(docs.sparkSession, "ngram-join-kept").table(kept)
+    scratch.drop()
+    return docs.join(kept, _key(docs, id_col, text_col) == kept["__key"], "left_semi")
