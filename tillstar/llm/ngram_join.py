@@ -19,8 +19,7 @@ documents meet.
 5. Members still apart from a large group are mostly not similar to any of it, which
    takes no comparison with all of it. What each member differs in from one pivot tells
    how far any two are apart: two that aren't both similar to the pivot are similar only
-   if they share differences. So members meet again in lists per difference, and the
-   number of shared ones decides. By the triangle inequality of the Jaccard distance, a
+   if they share more than half of them. So members meet again in lists per rare difference. By the triangle inequality of the Jaccard distance, a
    member near the pivot has no links beyond some distance from it and is then done.
 6. All pairs that share a list and are not connected yet are compared: the pair that
    shares most of its prefixes first for any two components, then every pair whose
@@ -207,7 +206,7 @@ def _linked(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str
         long = scratch.table(_mixed(_with_component(long.select(lists.columns), links)))
         if not _many_apart(long):
             break
-        found, long = compare.by_pivot(long, _hubs(long, None))
+        found, long = compare.by_pivot(long, scratch.table(_hubs(long, None)))
         links.append(found)
     rest = long.select(lists.columns).unionByName(lists.filter(F.col("sets") <= _LONG))
     rest = scratch.table(_mixed(_with_component(rest, links)))
@@ -279,7 +278,11 @@ class _Comparison:
             & self.similar_enough(F.least(n - F.col("pos"), m - F.col("pos_b")), n + m)).select("a", "b", "n", "m").distinct()
 
     def _with_sets(self, pairs: DataFrame) -> DataFrame:
-        left, right = (self.sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+        # Places are fewer than 2^20, so they can be sent everywhere; sets that nobody asks for stay where they are.
+        place = F.shiftrightunsigned(F.xxhash64("id"), 44).alias("place")
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place).distinct()
+        sets = self.sets.select("*", place).join(F.broadcast(asked), "place", "left_semi")
+        left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
         return pairs.join(left, "a").join(right, "b")
 
     def similar(self, pairs: DataFrame) -> tuple[DataFrame, int]:
@@ -303,25 +306,21 @@ class _Comparison:
             differing.filter(self.similar_enough(common, both, _DONE - (100 - self.percent)))
             .withColumn("linked", self.similar_enough(common, both)).withColumn("done", self.similar_enough(common, both, _DONE)))
 
+        # Of two documents one isn't similar to the pivot, so the other shares more than about half of its differences
+        # with it, and one of those that fewest have is among them.
         each = near.select("a", "b", "component", "n", "m", "d", "linked", F.explode("differ").alias("shingle"))
-        met = each.join(each.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"), ["b", "shingle"])
-        # Differences that others have too. With a document that isn't similar to the pivot, more than half must be shared.
-        common_ones = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("r"))
-        spread = 100 - self.percent
-        can_link = ~F.col("linked") | ((F.col("r") * 2 - F.col("d")) * (100 + self.percent) > (F.col("m") - F.col("n")) * spread)
-        met = self.scratch.table(met.join(common_ones, ["a", "b"]).filter(can_link)
-                                 .select("a", "b", "component", "n", "d", "r", "linked", "shingle"))
-        other = met.select("b", "shingle", *(F.col(c).alias(f"{c}2") for c in ("a", "component", "n", "d", "r", "linked")))
-
-        def close(shared: Column) -> Column:
-            return (F.col("d") + F.col("d2") - shared * 2) * (100 + self.percent) <= (F.col("n") + F.col("n2")) * spread
-
-        pairs = met.join(other, ["b", "shingle"]).filter(
-            (F.col("a") < F.col("a2")) & (F.col("component") != F.col("component2")) & ~(F.col("linked") & F.col("linked2"))
-            & close(F.least("r", "r2")))
-        found = pairs.groupBy("b", "a", "a2", "n", "n2", "d", "d2").agg(F.count(F.lit(1)).alias("shared")) \
-            .filter(close(F.col("shared"))).select("a", F.col("a2").alias("b"))
-        found = self.scratch.table(found.unionByName(near.filter("linked AND a != b").select("a", "b")).distinct())
+        times = each.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+        of_one, spread = Window.partitionBy("a", "b"), 100 - self.percent
+        met = each.join(times, ["b", "shingle"]).withColumn("r", F.count(F.lit(1)).over(of_one)) \
+            .withColumn("rank", F.row_number().over(of_one.orderBy("times", "shingle")))
+        met = self.scratch.table(met.select("a", "b", "component", "n", "m", "d", "r", "rank", "linked", "shingle"))
+        rare = ((F.col("r") - F.col("rank") + 1) * 2 - F.col("d")) * (100 + self.percent) > (F.col("m") - F.col("n")) * spread
+        other = met.filter("NOT linked").select("b", "shingle", *(F.col(c).alias(f"{c}2") for c in ("a", "component", "n", "d", "r")))
+        apart = F.col("d") + F.col("d2") - F.least("r", "r2") * 2
+        pairs = met.filter(rare).join(other, ["b", "shingle"]).filter(
+            (F.col("component") != F.col("component2")) & (apart * (100 + self.percent) <= (F.col("n") + F.col("n2")) * spread))
+        found, _ = self.similar(pairs.select(F.least("a", "a2").alias("a"), F.greatest("a", "a2").alias("b")).distinct())
+        found = self.scratch.table(found.unionByName(near.filter("linked AND a != b").select("a", "b")))
         done = near.filter("done").select(F.col("a").alias("id"), "b")
         return found, self.scratch.table(lists.join(done, ["id", "b"], "left_anti").drop("b"))
 
@@ -331,14 +330,17 @@ def _all(links: list[DataFrame]) -> DataFrame:
 
 
 def _hubs(lists: DataFrame, used: DataFrame | None) -> DataFrame:
-    """For each list the member that is in most lists and not among the used ones.
+    """For each list a document to compare its members with.
 
-    A copy with few changes shares most lists, so it is the best one to compare others with.
+    A copy with few changes shares most lists, so it is the best one; used ones are
+    left out. The lists of one group should agree on one, so each member takes the best
+    of all its lists, and each list what most of its members take.
     """
     lists_of = lists.groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
     lists_of = lists_of if used is None else lists_of.join(used, "id", "left_anti")
-    return lists.join(lists_of, "id").groupBy("shingle").agg(
-        F.max_by(F.struct("id", "n", "component"), F.struct("lists", "id")).alias("hub"))
+    own = lists.join(lists_of, "id").groupBy("shingle").agg(F.max(F.struct("lists", "id", "n", "component")).alias("hub"))
+    taken = lists.select("id", "shingle").join(own, "shingle").groupBy("id").agg(F.max("hub").alias("hub"))
+    return lists.select("id", "shingle").join(taken, "id").groupBy("shingle").agg(F.mode("hub", True).alias("hub"))
 
 
 def _mixed(lists: DataFrame) -> DataFrame:
