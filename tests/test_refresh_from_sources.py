@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from tillstar.plans import pipelines
 from tillstar.plans.pipelines import refresh_from_sources
+from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import RAW_DATE_EVENTS
 from tillstar.sources.csv import read_product_catalog
 from tillstar.sources.json_doc import read_json_table
@@ -45,11 +47,50 @@ def test_broken_source_keeps_its_old_tables(spark, scratch):
         refresh()
     assert len(failure.value.exceptions) == 1
     assert spark.read.parquet(f"{landed}/date_times.parquet").count() == 2
-    assert spark.read.parquet(f"{warehouse}/dim_date_times").count() == first["date_times"][1]
-    assert spark.read.parquet(f"{warehouse}/dim_products").count() == 2  # the sound source went ahead
+    current = Warehouse.from_tables(spark, warehouse)
+    assert current.date_events.count() == first["date_times"][1]
+    assert current.products.count() == 2  # the sound source went ahead
 
 
 def test_truncated_catalog_raises(spark, scratch):
     _write(os.path.join(scratch, "catalog.csv"), HEADER + PRODUCT.format(1) + PRODUCT.format(2)[:30])
     with pytest.raises(Exception, match="(?i)malformed"):
         read_product_catalog(spark, os.path.join(scratch, "catalog.csv")).collect()
+
+
+def test_catalog_cut_in_its_last_cell_raises(spark, scratch):
+    path = os.path.join(scratch, "catalog.csv")
+    _write(path, HEADER + PRODUCT.format(1) + PRODUCT.format(2)[:-4])
+    with pytest.raises(ValueError, match="malformed"):
+        read_product_catalog(spark, path)
+
+
+@pytest.mark.parametrize("layout, text", [
+    ("records", '[{"a":"1"}]garbage{'), ("records", '[{"a":"1"}] more]'), ("columns", '{"a":{"0":"1"}} x'), ("lists", '{"a":["1"]}]')])
+def test_text_after_a_document_raises(spark, scratch, layout, text):
+    """The documents are damaged on purpose."""
+    path = os.path.join(scratch, "damaged.json")
+    _write(path, text)
+    with pytest.raises(ValueError, match="malformed"):
+        read_json_table(spark, path, layout, ["a"])
+
+
+@pytest.mark.parametrize("layout, text", [("records", "[ ]\n"), ("columns", "{}"), ("columns", '{"a": {}}'), ("lists", '{"a":[]}')])
+def test_empty_documents_are_sound(spark, scratch, layout, text):
+    path = os.path.join(scratch, "empty.json")
+    _write(path, text)
+    assert read_json_table(spark, path, layout, ["a"]).count() == 0
+
+
+def test_failed_load_leaves_the_landed_table(spark, scratch, monkeypatch):
+    catalog, landed, warehouse = (os.path.join(scratch, n) for n in ("catalog.csv", "landed", "warehouse"))
+    ask = (spark, {"product_catalog": lambda: read_product_catalog(spark, catalog)}, landed, warehouse)
+    _write(catalog, HEADER + PRODUCT.format(1))
+    refresh_from_sources(*ask)
+    _write(catalog, HEADER + PRODUCT.format(1) + PRODUCT.format(2))
+    with monkeypatch.context() as patch:
+        patch.setattr(pipelines, "_frame", lambda w, table: w.products.selectExpr("raise_error('stopped') AS a"))
+        with pytest.raises(ExceptionGroup):
+            refresh_from_sources(*ask)
+    assert spark.read.parquet(f"{landed}/product_catalog.parquet").count() == 1
+    assert Warehouse.from_tables(spark, warehouse).products.count() == 1

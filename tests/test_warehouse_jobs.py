@@ -84,8 +84,8 @@ def test_refresh_redoes_tables_whose_source_changed(spark, data_root, scratch, m
             refresh_warehouse(spark, source, target)
     w.raw("orders_table").write.mode("append").parquet(os.path.join(source, "orders_table.parquet"))
     refresh_warehouse(spark, source, target)
-    assert spark.read.parquet(os.path.join(target, "orders_table")).count() == 2 * w.orders.count()
-    users = [f for f in os.listdir(target) if f.startswith(TABLES[0])]
+    assert Warehouse.from_tables(spark, target).orders.count() == 2 * w.orders.count()
+    users = os.listdir(os.path.join(target, TABLES[0]))
     assert len(users) == 1  # its source is as before, so it was written once
 
 

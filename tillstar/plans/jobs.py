@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans import analytics, customers, pipelines, quality, reports, star_schema, stores
 from tillstar.session import shared_dir
+from tillstar.sources.catalog import base_tables, land_tables
+from tillstar.sources.raw import table_path
 from tillstar.sources.sinks import replace_table
 from tillstar.streaming import orders as orders_stream
 from tillstar.streaming import stores as stores_stream
@@ -322,6 +324,14 @@ def nearby_store_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.nearby_store_pairs(_wh(spark, source_dir))
 
 
+# ---- landing the operational database ----
+def ingest_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every base table that the database's own listing names for its public schema."""
+    names = base_tables(spark.read.parquet(table_path(source_dir, "source_catalog")))
+    return land_tables(spark, names, lambda name: spark.read.parquet(table_path(source_dir, name)),
+                       _state_dir(spark, "source_schema", source_dir))
+
+
 # ---- jobs that persist tables or streaming state below the shared folder ----
 def _state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

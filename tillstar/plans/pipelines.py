@@ -1,15 +1,13 @@
-"""The warehouse refresh: six loads written as one restartable refresh.
+"""The warehouse refresh: six loads published as one release.
 
-Each table is cleaned, conformed to its typed schema and written through
-``replace_table``, so a target is always either the old table or the new one.
-Progress markers record which tables this refresh has replaced and from which
-source files; a refresh that stops is resumed by the next call, which redoes the
-tables not yet replaced and those whose source has changed since. Key audits run over the written tables and are recorded beside them.
+Each table is cleaned, conformed to its typed schema and written to a new folder. Key
+audits run over the written tables, then all of them become current at once. A
+refresh that stops leaves the last release as it was; the next call takes over the
+tables it had written, except those whose source files have changed since.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import posixpath
 from collections.abc import Callable, Mapping
@@ -22,7 +20,8 @@ from tillstar.plans import quality
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import RAW_TABLES
 from tillstar.sources.raw import table_path
-from tillstar.sources.sinks import _fs, path_exists, rename, replace_table
+from tillstar.sources.releases import Releases
+from tillstar.sources.sinks import _fs, stage_table, swap_table
 
 #: Warehouse tables and the raw tables that they come from.
 SOURCES = {"dim_users_table": "legacy_users", "dim_card_details": "card_details",
@@ -42,11 +41,6 @@ def _frame(w: Warehouse, table: str) -> DataFrame:
     }[table]()
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, hpath, _ = _fs(spark, path)
-    fs.create(hpath, True).close()
-
-
 def _source_state(spark: SparkSession, source_dir: str, name: str, max_year: int | None) -> str:
     """A digest of the files that hold a raw table: names, sizes and times."""
     fs, path, _ = _fs(spark, table_path(source_dir, name))
@@ -62,32 +56,21 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
     """Replace all six warehouse tables from the raw sources; returns their paths."""
     if posixpath.normpath(source_dir) == posixpath.normpath(warehouse_dir):
         raise ValueError("refusing to overwrite the tables being read")
-    w = Warehouse.from_sources(spark, source_dir, max_year=max_year)
-    progress = posixpath.join(warehouse_dir, "_refresh", "in_progress")
-    written = {}
-    for table in TABLES:
-        target = posixpath.join(warehouse_dir, table)
-        state = _source_state(spark, source_dir, SOURCES[table], max_year)
-        marker = posixpath.join(progress, f"{table}.{state}.done")
-        if not path_exists(spark, marker):
-            replace_table(_frame(w, table), target)
-            _touch(spark, marker)
-        written[table] = target
-    done = Warehouse.from_tables(spark, warehouse_dir)
-    audits = posixpath.join(warehouse_dir, "_audits")
-    replace_table(quality.check_primary_keys(done), posixpath.join(audits, "primary_keys"))
-    replace_table(quality.check_foreign_keys(done), posixpath.join(audits, "foreign_keys"))
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    rename(spark, progress, posixpath.join(warehouse_dir, "_refresh", f"completed_{stamp}"))
+    w, releases = Warehouse.from_sources(spark, source_dir, max_year=max_year), Releases(spark, warehouse_dir)
+    written = {table: releases.write(table, _frame(w, table), _source_state(spark, source_dir, SOURCES[table], max_year))
+               for table in TABLES}
+    done = Warehouse(spark, tables_dir=warehouse_dir, paths=written)
+    audits = {"audit_primary_keys": releases.write("audit_primary_keys", quality.check_primary_keys(done)),
+              "audit_foreign_keys": releases.write("audit_foreign_keys", quality.check_foreign_keys(done))}
+    releases.publish(written | audits)
     return written
 
 
 def table_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rows held by each warehouse table."""
-    return union_by_name([
-        spark.read.parquet(posixpath.join(warehouse_dir, t)).agg(
-            F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-        for t in TABLES])
+    w = Warehouse.from_tables(spark, warehouse_dir)
+    return union_by_name([_frame(w, t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+                          for t in TABLES])
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
@@ -107,18 +90,22 @@ def refresh_from_sources(spark: SparkSession, sources: Mapping[str, Callable[[],
     then holds. A source that can't be read keeps its old tables; the others are
     refreshed first, then the failures are raised together.
     """
-    target_of = {raw: table for table, raw in SOURCES.items()}
+    target_of, releases = {raw: table for table, raw in SOURCES.items()}, Releases(spark, warehouse_dir)
     done, failed = [], []
     for name, read in sources.items():
-        target = posixpath.join(warehouse_dir, target_of[name])
+        table, target = target_of[name], table_path(landed_dir, name)
         try:
-            replace_table(read().select(*RAW_TABLES[name].names), table_path(landed_dir, name))
-            replace_table(_frame(Warehouse.from_sources(spark, landed_dir), target_of[name]), target)
+            staged = stage_table(read().select(*RAW_TABLES[name].names), target)
+            # The table is loaded from what is about to land, so a failure leaves both as they were.
+            w = Warehouse.from_files(spark, {name: staged})
+            written = releases.write(table, _frame(w, table))
+            swap_table(spark, staged, target)
+            releases.publish({table: written})
         except Exception as error:
             error.add_note(f"while refreshing {name}")
             failed.append(error)
             continue
-        loaded = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        loaded = spark.read.parquet(written).agg(F.count(F.lit(1)).alias("loaded_rows"))
         done.append(with_global(_landed_content(Warehouse.from_sources(spark, landed_dir).raw(name), name), loaded))
     if failed:
         raise ExceptionGroup("some sources could not be refreshed", failed)

@@ -22,34 +22,47 @@ from tillstar.schemas import (
     DIM_CARDS, DIM_DATE_EVENTS, DIM_PRODUCTS, DIM_STORES, DIM_USERS, FACT_ORDERS,
 )
 from tillstar.sources.raw import read_raw
+from tillstar.sources.releases import Releases
 
 
 class Warehouse:
     """Users, cards, stores, products, orders and date events, typed."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
-                 tables_dir: str | None = None, max_year: int | None = None):
+                 tables_dir: str | None = None, max_year: int | None = None, paths: dict[str, str] | None = None,
+                 raw_paths: dict[str, str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.tables_dir = tables_dir
         self.max_year = max_year
+        self.paths = paths or {}
+        self.raw_paths = raw_paths or {}
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str,
                      max_year: int | None = None) -> "Warehouse":
         return cls(spark, source_dir=source_dir, max_year=max_year)
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, raw_paths: dict[str, str]) -> "Warehouse":
+        """Loads of single raw tables, wherever they lie."""
+        return cls(spark, source_dir="", raw_paths=raw_paths)
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
-        return cls(spark, tables_dir=tables_dir)
+        """The tables of the current release, or plain folders where nothing was released.
+
+        The release is looked up once, so all tables belong to the same one.
+        """
+        return cls(spark, tables_dir=tables_dir, paths=Releases(spark, tables_dir).paths())
 
     def raw(self, name: str) -> DataFrame:
         if self.source_dir is None:
             raise ValueError("this warehouse reads written tables, not raw sources")
-        return read_raw(self.spark, self.source_dir, name)
+        return read_raw(self.spark, self.source_dir, name, self.raw_paths.get(name))
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(posixpath.join(self.tables_dir, name))
+        return self.spark.read.parquet(self.paths.get(name) or posixpath.join(self.tables_dir, name))
 
     @cached_property
     def users(self) -> DataFrame:

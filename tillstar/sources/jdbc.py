@@ -8,11 +8,9 @@ unchanged as its own Parquet folder.
 
 from __future__ import annotations
 
-import posixpath
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from tillstar.sources.sinks import replace_table
+from tillstar.sources.catalog import land_tables
 
 
 def _reader(spark: SparkSession, url: str, properties: dict | None):
@@ -56,21 +54,10 @@ def ingest_schema(spark: SparkSession, url: str, target_dir: str, schema: str =
     Returns one row per table: ``table_name, column_count, row_count`` (counted
     from the landed copies).
     """
-    summaries = []
-    for table in list_tables(spark, url, schema, properties):
-        df = read_table(spark, url, f"{schema}.{table}" if schema else table, partition_column,
-                        num_partitions, properties)
-        target = replace_table(df, posixpath.join(target_dir, table))
-        landed = spark.read.parquet(target)
-        summaries.append(landed.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), F.lit(len(landed.columns)).alias("column_count"),
-            "row_count"))
-    if not summaries:
-        return spark.createDataFrame([], "table_name string, column_count int, row_count bigint")
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    def read(table: str) -> DataFrame:
+        return read_table(spark, url, f"{schema}.{table}" if schema else table, partition_column, num_partitions, properties)
+
+    return land_tables(spark, list_tables(spark, url, schema, properties), read, target_dir)
 
 
 def write_table(df: DataFrame, url: str, table: str, properties: dict | None = None,

@@ -13,21 +13,28 @@ Values are kept as text, as the raw layer requires.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillstar.sources.storage import to_hadoop_uri
+from tillstar.sources.storage import file_ends, to_hadoop_uri
 
-LAYOUTS = ("records", "columns", "lists")
+#: Each layout with the end of its documents, from the last value on.
+LAYOUTS = {"records": rb"(?:\}|\[)\s*\]\s*", "columns": rb"(?:\}|\{)\s*\}\s*", "lists": rb"(?:\]|\{)\s*\}\s*"}
 
 
 def read_json_table(spark: SparkSession, address: str, layout: str,
                     columns: list[str]) -> DataFrame:
     """Read JSON documents at ``address`` in ``layout`` into ``columns`` (all strings).
 
-    A broken document raises an error; it never reads as an empty table.
+    A broken document raises an error; it never reads as an empty table. So does
+    text after the document's end, unless it ends like a document itself.
     """
     if layout not in LAYOUTS:
-        raise ValueError(f"layout must be one of {LAYOUTS}")
+        raise ValueError(f"layout must be one of {[*LAYOUTS]}")
+    for path, end in file_ends(spark, address, 1 << 12):
+        if not re.search(LAYOUTS[layout] + rb"\Z", end):
+            raise ValueError(f"malformed JSON document, it doesn't end as {layout} do: {path}")
     uri = to_hadoop_uri(address)
     if layout == "records":
         schema = ", ".join(f"`{c}` string" for c in columns)

@@ -21,8 +21,8 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed raw table with its declared schema."""
+def read_raw(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
+    """Read one landed raw table with its declared schema, from its place below ``root`` or from ``path``."""
     if name not in RAW_TABLES:
         raise KeyError(f"unknown raw table {name!r}; expected one of {sorted(RAW_TABLES)}")
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(RAW_TABLES[name]).parquet(path or table_path(root, name))

@@ -62,27 +62,42 @@ def recover_table(spark: SparkSession, target: str) -> None:
         rename(spark, copies[-1], target)
 
 
-def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
-                  fmt: str = "parquet") -> str:
-    """Write ``df`` to ``target``, replacing any previous table whole.
+def stage_table(df: DataFrame, target: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write ``df`` beside ``target`` and return its place there.
 
     Rows flow from the executors straight to storage; nothing is collected.
-    Returns the target path.
     """
-    spark = df.sparkSession
-    target = target.rstrip("/")
-    recover_table(spark, target)
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    staging = f"{target}{STAGING}{stamp}_{uuid.uuid4().hex[:8]}"
+    staging = f"{target.rstrip('/')}{STAGING}{_stamp()}_{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
         writer.save(staging)
     except Exception:
-        _delete_own(spark, staging)
+        _delete_own(df.sparkSession, staging)
         raise
+    return staging
+
+
+def _stamp() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def swap_table(spark: SparkSession, staging: str, target: str) -> None:
+    """Put a staged table in the place of ``target``."""
+    recover_table(spark, target)
     if path_exists(spark, target):
-        rename(spark, target, f"{target}{RETIRED}{stamp}")
+        rename(spark, target, f"{target}{RETIRED}{_stamp()}")
     rename(spark, staging, target)
+
+
+def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
+                  fmt: str = "parquet") -> str:
+    """Write ``df`` to ``target``, replacing any previous table whole.
+
+    Returns the target path.
+    """
+    target = target.rstrip("/")
+    recover_table(df.sparkSession, target)
+    swap_table(df.sparkSession, stage_table(df, target, partition_by, fmt), target)
     return target
