@@ -133,6 +133,10 @@ def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dic
     return done
 
 
+#: Names of the columns that a mix reads.
+COLUMNS = {"id_col": "doc_id", "text_col": "text", "source_col": "source"}
+
+
 def plan_mix(docs: DataFrame, rule: MixRule = MixRule(), near: float = 0.001, passes: int = 10,
              id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per source: its size, its target, and which hashes are taken.
@@ -190,5 +194,10 @@ def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_c
 
 def mix_documents(docs: DataFrame, rule: MixRule = MixRule(), **columns: str) -> DataFrame:
     """The mix itself: every document as often as it is taken, with all its columns."""
-    chosen = with_copies(docs, plan_mix(docs, rule, **columns), **columns)
-    return chosen.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies")))).drop("mix")
+    # Columns get plain numbers for names meanwhile, so none clashes with those of the mix.
+    names = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    picked = {key: names[columns.get(key, default)] for key, default in COLUMNS.items()}
+    plain = docs.toDF(*names.values())
+    chosen = with_copies(plain, plan_mix(plain, rule, **picked), **picked)
+    times = F.explode(F.array_repeat(F.lit(1), F.col("mix.copies"))).alias("mix")
+    return chosen.select(*names.values(), times).drop("mix").toDF(*docs.columns)
