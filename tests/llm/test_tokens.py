@@ -18,7 +18,8 @@ from tillstar.llm.token_counts import PieceCounter, count_tokens, ranked_vocabul
 from tillstar.llm.token_files import EliasFano, read_token_files, write_token_files
 
 ODD_TEXTS = ["", " ", "a  b", "a   b \n c\n\n\nd  ", "  x", " \n x", "a  \n b<|endoftext|> c  <|endoftext|>  d", "x\x1c \n y",
-             "ΑΣ ΑΣ. a's 'S it's\t\tt", "é é ́x", "\r\n\r\nfoo", "a \x0b\x0c b", "a\u00a0 \n b", "don't,can't.", "w" * 50_000, "😀😀 ,.;"]
+             "ΑΣ ΑΣ. a's 'S it's\t\tt", "é é ́x", "\r\n\r\nfoo", "a \x0b\x0c b", "a\u00a0 \n b", "don't,can't.", "w" * 50_000, "😀😀 ,.;",
+             "<|ENDOFTEXT|> The THE the", "İstanbul Å Å ÀÉ straße", "<|EndOfText|>x<|endoftext|>", "Plain Words plain WORDS"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -18,11 +18,14 @@ import numpy as np
 _SPACE, _LETTER = r"\t-\r ", r"A-Za-zÀ-ÖØ-öø-ÿ"
 #: A word with the white space before it. Only ASCII white space cuts, and a comma or full stop after a letter.
 _WORDS = re.compile(rf"[{_SPACE}]*+[{_LETTER}]++(?![^,.{_SPACE}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+#: The same without white space, for tokenizers that drop it.
+_BARE_WORDS = re.compile(rf"[{_LETTER}]++(?![^,.{_SPACE}])|[^{_SPACE}]++")
 #: Other white space joins runs across words; texts that hold any are encoded in one go.
 _OTHER_SPACE = re.compile("[%s]" % "".join(map(chr, (
     0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))))
 #: A space at most and letters: byte-level tokenizers never cut these before merging.
 _PLAIN = re.compile(rf" ?[{_LETTER}]+")
+_FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ENCODERS: dict[tuple[str, int], "TextEncoder"] = {}
 
 
@@ -52,6 +55,24 @@ def _merger(path: str):
     return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def _word_ends(path: str, tokenizer) -> np.ndarray | None:
+    """Which ids end a word, or None unless the tokenizer ignores letter case and white space.
+
+    Such a tokenizer gives plain words the same ids one by one as in a row, and each of
+    them ends with a piece that is marked so.
+    """
+    with open(path, encoding="utf-8") as file:
+        about = json.load(file)
+    steps = [s.get("type") for s in (about["normalizer"] or {}).get("normalizers", [])]
+    cuts = (about["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    mark = about["model"].get("end_of_word_suffix")
+    if not mark or "Lowercase" not in steps or cuts[0].get("behavior") != "Removed" or not cuts[0].get("invert"):
+        return None
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for piece, i in about["model"]["vocab"].items() if piece.endswith(mark)]] = True
+    return ends
+
+
 def id_type(tokenizer) -> np.dtype:
     """The narrowest little-endian type that holds the tokenizer's ids."""
     return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -70,6 +91,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = id_type(self.tokenizer)
         self.memory_words, self.known, self.merge = memory_words, {}, _merger(path)
+        self.word_ends = _word_ends(path, self.tokenizer)
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     @classmethod
     def shared(cls, path: str, memory_words: int = 500_000) -> "TextEncoder":
@@ -90,15 +113,30 @@ class TextEncoder:
             code = "H" if self.dtype.itemsize == 2 else "I"
             self.known.update((w, array(code, self.merge(w)).tobytes()) for w in plain)
             words = [w for w in words if w not in self.known]
+        elif self.word_ends is not None:
+            plain = [w for w in words if _PLAIN.fullmatch(w)]
+            for i in range(0, len(plain), 500):
+                some = plain[i:i + 500]
+                ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, self.dtype)
+                cuts = (np.flatnonzero(self.word_ends[ids]) + 1).tolist()
+                self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *cuts], cuts, strict=False))
+            words = [w for w in words if w not in self.known]
         self.known.update(zip(words, self._encode(words)))
         # None: only the whole text tells.
         self.known.update(dict.fromkeys(w for w in words if _OTHER_SPACE.search(w)))
 
+    def _words(self, text: str) -> list[str]:
+        if self.word_ends is None:
+            return _WORDS.findall(text)
+        folded = text.encode().translate(_FOLD).decode()
+        # Special tokens are told apart by letter case.
+        return _BARE_WORDS.findall(text if any(s in folded for s in self.special) else folded)
+
     def encode(self, texts: list[str], batch: int = 256) -> Iterator[bytes]:
         """The ids of each text, as bytes."""
         for i in range(0, len(texts), batch):
             some = texts[i:i + batch]
-            words, known = [_WORDS.findall(t) for t in some], self.known
+            words, known = [self._words(t) for t in some], self.known
             if len(known) > self.memory_words:
                 known.clear()
             new = list({w for parts in words for w in parts if w not in known})
