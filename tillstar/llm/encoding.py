@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from tillstar.llm.memory import return_memory
+
 _SPACE, _LETTER = r"\t-\r ", r"A-Za-zÀ-ÖØ-öø-ÿ"
 #: A word with the white space before it. Only ASCII white space cuts, and a comma or full stop after a letter.
 _WORDS = re.compile(rf"[{_SPACE}]*+[{_LETTER}]++(?![^,.{_SPACE}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
@@ -29,7 +31,7 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ENCODERS: dict[tuple[str, int], "TextEncoder"] = {}
 
 
-def _merger(path: str):
+def _merger(about: dict):
     """Merges the bytes of plain words, or None where the tokenizer's file doesn't allow it.
 
     If a byte-level vocabulary numbers its pieces in the order of their merges,
@@ -38,8 +40,6 @@ def _merger(path: str):
     """
     import tiktoken
 
-    with open(path, encoding="utf-8") as file:
-        about = json.load(file)
     model, cut = about["model"], about["pre_tokenizer"] or {}
     merges = [m if isinstance(m, list) else m.split(" ") for m in model.get("merges", [])]
     ids = [model["vocab"][a + b] for a, b in merges]
@@ -55,14 +55,12 @@ def _merger(path: str):
     return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def _word_ends(path: str, tokenizer) -> np.ndarray | None:
+def _word_ends(about: dict, tokenizer) -> np.ndarray | None:
     """Which ids end a word, or None unless the tokenizer ignores letter case and white space.
 
     Such a tokenizer gives plain words the same ids one by one as in a row, and each of
     them ends with a piece that is marked so.
     """
-    with open(path, encoding="utf-8") as file:
-        about = json.load(file)
     steps = [s.get("type") for s in (about["normalizer"] or {}).get("normalizers", [])]
     cuts = (about["pre_tokenizer"] or {}).get("pretokenizers", [{}])
     mark = about["model"].get("end_of_word_suffix")
@@ -90,9 +88,13 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = id_type(self.tokenizer)
-        self.memory_words, self.known, self.merge = memory_words, {}, _merger(path)
-        self.word_ends = _word_ends(path, self.tokenizer)
+        with open(path, encoding="utf-8") as file:
+            about = json.load(file)
+        self.memory_words, self.known, self.merge = memory_words, {}, _merger(about)
+        self.word_ends = _word_ends(about, self.tokenizer)
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        del about
+        return_memory()
 
     @classmethod
     def shared(cls, path: str, memory_words: int = 500_000) -> "TextEncoder":

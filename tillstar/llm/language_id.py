@@ -27,6 +27,8 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
+from tillstar.llm.memory import return_memory
+
 #: Bytes in the longest context.
 ORDER = 3
 UNKNOWN = "und"
@@ -197,6 +199,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str
         model, names = shared.value, []
         for at in range(0, len(texts), 256):
             names += [model.languages[i] for i in model.code_lengths(texts.slice(at, 256).to_pylist()).argmin(1)]
+        return_memory()
         return pa.array(names, pa.string())
 
     return kept.withColumn(lang_col, language(F.col(text_col).cast("binary")))

@@ -39,6 +39,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillstar.llm.memory import return_memory
 from tillstar.llm.scratch import Scratch
 from tillstar.llm.shingles import shingles
 from tillstar.operators.graph import connected_components
@@ -60,6 +61,8 @@ def _batches(rows: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.R
         for i in range(0, batch.num_rows, 1024):
             some = batch.slice(i, 1024)
             yield some, some.column(column).to_pylist()
+    some = batch = None
+    return_memory()
 
 
 def _frequent(texts: DataFrame, size: int, scratch: Scratch) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from tillstar.llm.encoding import TextEncoder, id_type
+from tillstar.llm.memory import return_memory
 
 PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 
@@ -65,6 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "start", "doc_tokens", "ids"])
+        return_memory()
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .mapInArrow(cut, PIECES)
