@@ -31,7 +31,6 @@ Links are decided on the full sets in whole numbers.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -190,7 +189,8 @@ def _linked(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str
     lists = scratch.table(met.join(members.select("leader", "id", "n"), "leader").select("shingle", "sets", "id", "n", "pos"))
 
     compare = _Comparison(texts, lists, full, percent, size, scratch)
-    links, used, long = [], None, lists.filter(F.col("sets") > _LONG).withColumn("component", F.col("id"))
+    groups = _Groups(scratch)
+    used, long = None, lists.filter(F.col("sets") > _LONG).withColumn("component", F.col("id"))
     for turn in range(_STARS):
         if not _many_apart(long):
             break
@@ -200,29 +200,26 @@ def _linked(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str
         pairs = long.join(hubs, "shingle").filter(F.col("component") != F.col("hub.component")) \
             .select(F.col("id").alias("a"), F.col("hub.id").alias("b"), "n", F.col("hub.n").alias("m")).distinct()
         found, compared = compare.similar(compare.share_prefixes(pairs))
-        links.append(found)
-        if 20 * found.count() < compared:  # what is left is mostly not similar
+        if 20 * groups.link(found) < compared:  # what is left is mostly not similar
             break
-        long = scratch.table(_with_component(lists.filter(F.col("sets") > _LONG), links))
+        long = scratch.table(groups.label(lists.filter(F.col("sets") > _LONG)))
     long = lists.filter(F.col("sets") > _LONG)
     for turn in range(_PIVOTS):
-        long = scratch.table(_mixed(_with_component(long.select(lists.columns), links)))
+        long = scratch.table(_mixed(groups.label(long.select(lists.columns))))
         if not _many_apart(long):
             break
         found, long = compare.by_pivot(long, scratch.table(_hubs(long, None)))
-        links.append(found)
+        groups.link(found)
     rest = long.select(lists.columns).unionByName(lists.filter(F.col("sets") <= _LONG))
-    rest = scratch.table(_mixed(_with_component(rest, links)))
-    pairs = scratch.table(compare.share_prefixes(compare.meet(rest)))
-    pairs = _apart(pairs, links)
+    rest = scratch.table(_mixed(groups.label(rest)))
+    pairs = scratch.table(groups.apart(compare.share_prefixes(compare.meet(rest))))
     best = pairs.groupBy(F.least("component", "other"), F.greatest("component", "other")) \
         .agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("best")).select("best.*")
-    links.append(compare.similar(best)[0])
-    links.append(compare.similar(_apart(pairs, links).join(best, ["a", "b"], "left_anti").select("a", "b"))[0])
-    links = _all(links)
+    best = scratch.table(best)
+    groups.link(compare.similar(best)[0])
+    groups.link(compare.similar(groups.apart(pairs).join(best, ["a", "b"], "left_anti"))[0])
 
-    component = connected_components(links, "a", "b").withColumnRenamed("node", "id")
-    sets = members.join(component, "id", "left").select("digest", "first", F.coalesce("component", "id").alias("component"))
+    sets = groups.label(members).select("digest", "first", "component")
     firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
     return signed, scratch.table(sets.drop("first").join(firsts, "component").select("digest", "first"))
 
@@ -328,8 +325,45 @@ class _Comparison:
         return found, self.scratch.table(lists.join(done, ["id", "b"], "left_anti").drop("b"))
 
 
-def _all(links: list[DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, links)
+class _Groups:
+    """The components that the links found so far make, as a table of (id, component).
+
+    New links are taken between components, not documents, so each step is as
+    large as what it connects.
+    """
+
+    def __init__(self, scratch: Scratch):
+        self.scratch, self.components = scratch, None
+
+    def label(self, rows: DataFrame, id_col: str = "id", name: str = "component") -> DataFrame:
+        """Adds each document's component; those without links are their own."""
+        if self.components is None:
+            return rows.withColumn(name, F.col(id_col))
+        known = self.components.select(F.col("id").alias(id_col), F.col("component").alias(name))
+        return rows.join(known, id_col, "left").withColumn(name, F.coalesce(name, id_col))
+
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that no links connect, with the components of both."""
+        pairs = self.label(pairs.select("a", "b", "shared"), "a")
+        return self.label(pairs, "b", "other").filter("component != other")
+
+    def link(self, found: DataFrame) -> int:
+        """Add links (a, b) and return their number."""
+        n = found.count()
+        if not n:
+            return n
+        between = self.label(self.label(found, "a"), "b", "other").filter("component != other")
+        joined = connected_components(between, "component", "other").withColumnRenamed("component", "joined")
+        if self.components is None:
+            merged = joined.select(F.col("node").alias("id"), F.col("joined").alias("component"))
+        else:
+            # A component's own id stands for it, and may have no row of its own yet.
+            ids = self.components.unionByName(joined.select(F.col("node").alias("id"), F.col("node").alias("component"))) \
+                .groupBy("id").agg(F.min("component").alias("component"))
+            merged = ids.join(joined.withColumnRenamed("node", "component"), "component", "left") \
+                .select("id", F.coalesce("joined", "component").alias("component"))
+        self.components = self.scratch.table(merged)
+        return n
 
 
 def _hubs(lists: DataFrame, used: DataFrame | None) -> DataFrame:
@@ -352,16 +386,6 @@ def _mixed(lists: DataFrame) -> DataFrame:
     return lists.join(mixed.select("shingle"), "shingle", "left_semi")
 
 
-def _apart(pairs: DataFrame, links: list[DataFrame]) -> DataFrame:
-    """The pairs that links don't connect, with the components of both."""
-    pairs = pairs.select("a", "b", "shared")
-    component = connected_components(_all(links), "a", "b") if links else None
-    for end, label in (("a", "component"), ("b", "other")):
-        pairs = pairs.withColumn(label, F.col(end)) if component is None else pairs.join(
-            component.select(F.col("node").alias(end), F.col("component").alias(label)), end, "left").withColumn(label, F.coalesce(label, end))
-    return pairs.filter("component != other")
-
-
 def _many_apart(lists: DataFrame) -> bool:
     """Whether the lists hold many more pairs in different components than members."""
     parts = lists.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -370,14 +394,6 @@ def _many_apart(lists: DataFrame) -> bool:
     return bool(apart["n"]) and apart["apart"] > 4 * apart["n"]
 
 
-def _with_component(lists: DataFrame, links: list[DataFrame]) -> DataFrame:
-    """Adds each member's component; members without links are their own."""
-    if not links:
-        return lists.withColumn("component", F.col("id"))
-    component = connected_components(_all(links), "a", "b").withColumnRenamed("node", "id")
-    return lists.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
 def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
                         size: int = 5) -> DataFrame:
     """The documents without those similar to one with a smaller id, with all their columns.
