@@ -12,7 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import analytics, customers, pipelines, quality, reports, star_schema, stores
+from tillstar.plans import analytics, card_links, customers, pipelines, quality, reports, star_schema, stores
 from tillstar.session import shared_dir
 from tillstar.sources.catalog import base_tables, land_tables
 from tillstar.sources.raw import table_path
@@ -357,6 +357,12 @@ def unify_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.orders_by_person(persons, w.orders)
 
 
+def relink_order_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    w, target = _wh(spark, source_dir), posixpath.join(_state_dir(spark, "linked_orders", source_dir), "orders_table")
+    fact = spark.read.parquet(replace_table(card_links.relink_order_cards(w.orders, w.cards), target))
+    return fact.selectExpr("index", "given_card_number AS card_number", "card_number AS linked_card_number")
+
+
 def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _state_dir(spark, "orders_ingest", source_dir)
     fact = posixpath.join(base, "orders_table")
