@@ -9,10 +9,12 @@ import os
 import pandas as pd
 import pytest
 
+from tillstar.plans.stores import merged_ranges, refresh_stores_from_api
 from tillstar.sources.csv import read_product_catalog
 from tillstar.sources.jdbc import write_table
 from tillstar.sources.json_doc import read_json_table
 from tillstar.sources.pdf import read_pdf_tables
+from tillstar.sources.releases import Releases
 from tillstar.sources.rest import count_stores, land_store_responses
 from tillstar.sources.sinks import replace_table, retired_copies
 from tillstar.sources.storage import to_hadoop_uri
@@ -127,3 +129,32 @@ def test_truncated_json_document_raises(spark, scratch, layout, text):
         f.write(text)
     with pytest.raises(Exception):
         read_json_table(spark, path, layout, ["a"]).collect()
+
+
+def test_one_job_refreshes_the_store_dimension(spark, scratch):
+    def serve(name, content):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(content)
+
+    def refresh():
+        rows = refresh_stores_from_api(spark, {0: f"file-api://{scratch}/count"}, f"file-api://{scratch}/store/{{store_id}}",
+                                       f"{scratch}/landed", f"{scratch}/warehouse", "fake_store_api:get", retries=1, backoff=0.0)
+        return {r.store_id: (r.store_code, r.calls) for r in rows.collect()}
+
+    for n in range(4):  # made up for the test
+        serve(f"{n}.json", json.dumps({"index": n, "store_code": f"S-{n}", "country_code": "GB"}))
+    serve("1.fail", "1")
+    serve("count.json", '{"number_stores": 2}')
+    assert refresh() == {0: ("S-0", 1), 1: ("S-1", 2)}
+    # Landed stores aren't called again, and an outage leaves the old dimension.
+    serve("0.json", json.dumps({"index": 0, "store_code": "changed", "country_code": "GB"}))
+    serve("3.fail", "2")
+    serve("count.json", '{"number_stores": 4}')
+    with pytest.raises(RuntimeError):
+        refresh()
+    assert Releases(spark, f"{scratch}/warehouse").read("dim_store_details").count() == 2
+    assert refresh() == {0: ("S-0", 1), 1: ("S-1", 2), 2: ("S-2", 1), 3: ("S-3", 3)}
+
+
+def test_overlapping_ranges_are_merged():
+    assert merged_ranges([(5, 9), (0, 3), (2, 4), (7, 8), (9, 9), (12, 12), (9, 10)]) == [(0, 4), (5, 10)]

@@ -19,13 +19,16 @@ import urllib.error
 import urllib.request
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tillstar.operators.sequence import global_rank
 from tillstar.schemas import RAW_STORE_RESPONSES
 from tillstar.sources.sinks import path_exists
 
+#: Landed responses also tell how many calls each took.
+LANDED_RESPONSES = T.StructType([*RAW_STORE_RESPONSES.fields, T.StructField("calls", T.IntegerType())])
+
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
@@ -97,9 +100,15 @@ class StoreApiReader(DataSourceReader):
         backoff = float(self.options.get("backoff", "0.5"))
         template = self.options["store_url"]
         for store_id in chain.from_iterable(range(lo, hi) for lo, hi in partition.runs):
-            status, body = fetch_with_retries(transport, template.format(store_id=store_id),
+            calls = []
+
+            def call(*request):
+                calls.append(request)
+                return transport(*request)
+
+            status, body = fetch_with_retries(call, template.format(store_id=store_id),
                                               headers, timeout, retries, backoff)
-            yield (store_id, status, dt.datetime.now(dt.timezone.utc), body)
+            yield (store_id, status, dt.datetime.now(dt.timezone.utc), body, len(calls))
 
 
 class StoreApiDataSource(DataSource):
@@ -113,7 +122,7 @@ class StoreApiDataSource(DataSource):
         return "store_api"
 
     def schema(self):
-        return RAW_STORE_RESPONSES
+        return LANDED_RESPONSES
 
     def reader(self, schema):
         return StoreApiReader(self.options)
@@ -153,7 +162,7 @@ def land_store_responses(spark: SparkSession, store_url: str, landing_dir: str,
                          end: int, headers: dict | None = None, num_partitions: int = 8,
                          retries: int = 3, timeout: float = 10.0,
                          transport: str = "tillstar.sources.rest:http_get",
-                         fail_on_error: bool = True, chunk_ids: int = 10_000) -> int:
+                         fail_on_error: bool = True, chunk_ids: int = 10_000, backoff: float = 0.5) -> int:
     """Fetch ids ``[start, end)`` not yet landed and append their responses.
 
     Every ``chunk_ids`` ids are committed on their own, so a fetch that stops
@@ -171,7 +180,7 @@ def land_store_responses(spark: SparkSession, store_url: str, landing_dir: str,
         fetched = (spark.read.format("store_api").option("store_url", store_url)
                    .option("id_runs", json.dumps(chunk)).option("headers", json.dumps(headers or {}))
                    .option("num_partitions", str(num_partitions)).option("retries", str(retries))
-                   .option("timeout", str(timeout)).option("transport", transport).load())
+                   .option("timeout", str(timeout)).option("backoff", str(backoff)).option("transport", transport).load())
         fetched.write.mode("append").parquet(landing_dir)
     landed = spark.read.schema(RAW_STORE_RESPONSES).parquet(landing_dir)
     if fail_on_error:
