@@ -7,9 +7,28 @@ the next ones start from.
 
 from __future__ import annotations
 
+import contextlib
 import ctypes
+from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextlib.contextmanager
+def small_batches(spark: SparkSession, rows: int = 1024) -> Iterator[None]:
+    """Send whole texts to Python workers in batches of few rows while jobs run inside.
+
+    The executor keeps the buffers of its largest batches outside its heap.
+    """
+    before = spark.conf.get(_ROWS)
+    spark.conf.set(_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ROWS, before)
 
 
 def return_memory() -> None:

@@ -38,7 +38,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillstar.llm.memory import return_memory
+from tillstar.llm.memory import return_memory, small_batches
 from tillstar.llm.scratch import Scratch
 from tillstar.llm.shingles import shingles
 from tillstar.operators.graph import connected_components
@@ -134,7 +134,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col:
     id has a null ``component_id``. An empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
-    signed, sets = _linked(docs, percent, size, id_col, text_col, scratch)
+    with small_batches(docs.sparkSession):
+        signed, sets = _linked(docs, percent, size, id_col, text_col, scratch)
     result = signed.join(sets.select("digest", F.col("first.doc").alias("component_id")), "digest", "left").select(
         F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
     result = Scratch(docs.sparkSession, "ngram-join-result").table(result)
@@ -403,7 +404,8 @@ def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     id all stay, and so do rows that repeat both id and text.
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
-    signed, sets = _linked(docs, percent, size, id_col, text_col, scratch)
+    with small_batches(docs.sparkSession):
+        signed, sets = _linked(docs, percent, size, id_col, text_col, scratch)
     kept = sets.select(F.col("first.id").alias("__key")).distinct().unionByName(signed.filter("n = 0").select(F.col("id").alias("__key")))
     kept = Scratch(docs.sparkSession, "ngram-join-kept").table(kept)
     scratch.drop()
