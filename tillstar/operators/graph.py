@@ -10,7 +10,11 @@ round is cut with ``checkpoint()`` in the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
+
+
+def _state(edges: DataFrame) -> Row:
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -23,7 +27,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
                      (F.col(left).isNotNull() & F.col(right).isNotNull()).alias("whole")) \
         .filter("whole").drop("whole").distinct().checkpoint()
     loops = e.filter("u = v").select("u", "v")
-    e, before = e.filter("u > v"), None
+    e = e.filter("u > v")
+    before = _state(e)  # edges that are stars around their smallest node are done after one round
     while True:
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         nearest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
@@ -31,7 +36,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         nearest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(nearest, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         e = small.unionByName(nearest.withColumnRenamed("m", "v")).distinct().checkpoint()
-        now = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        now = _state(e)
         if now == before:
             break
         before = now
