@@ -36,6 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillstar.llm.memory import return_memory, small_batches
@@ -64,6 +65,12 @@ def _batches(rows: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.R
     return_memory()
 
 
+def _release(shared: Broadcast) -> None:
+    """Free what was sent to all tasks, once the table made with it is written."""
+    shared.destroy()
+    return_memory()
+
+
 def _frequent(texts: DataFrame, size: int, scratch: Scratch) -> np.ndarray:
     """The most frequent shingles and their counts, as two rows sorted by shingle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +183,7 @@ def _linked(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str
 
     signed = scratch.table(texts.mapInArrow(
         sign, "id bigint, doc bigint, n bigint, digest binary, prefix_group binary, prefix array<bigint>"))
+    _release(shared)
     full = signed.filter("n > 0")
     # One member per different set; its copies follow it in the end.
     first = F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "id")).alias("first")
@@ -250,6 +258,8 @@ class _Comparison:
                         pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["id", "shingles"])
 
         self.sets = scratch.table(texts.withColumn("place", place).mapInArrow(whole, "id bigint, shingles array<bigint>"))
+        asked = wanted = None
+        _release(shared)
 
     def similar_enough(self, common: Column, both: Column, percent: int | None = None) -> Column:
         """Whether so many common elements make sets of ``both`` elements in sum similar."""
