@@ -12,12 +12,13 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import analytics, card_links, customers, pipelines, quality, reports, star_schema, stores
+from tillstar.plans import analytics, anonymous, card_links, card_travel, customers, pipelines, quality, reports, star_schema, stores
 from tillstar.session import shared_dir
 from tillstar.sources.catalog import base_tables, land_tables
 from tillstar.sources.raw import table_path
 from tillstar.sources.sinks import replace_table
 from tillstar.streaming import orders as orders_stream
+from tillstar.streaming import silences
 from tillstar.streaming import stores as stores_stream
 from tillstar.plans.warehouse import Warehouse
 
@@ -324,6 +325,10 @@ def nearby_store_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.nearby_store_pairs(_wh(spark, source_dir))
 
 
+def cards_in_two_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_travel.cards_in_two_places(_wh(spark, source_dir))
+
+
 # ---- landing the operational database ----
 def ingest_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every base table that the database's own listing names for its public schema."""
@@ -363,6 +368,16 @@ def relink_order_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.selectExpr("index", "given_card_number AS card_number", "card_number AS linked_card_number")
 
 
+def publish_anonymous_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return anonymous.publish_anonymous_sales(_wh(spark, source_dir), _state_dir(spark, "anonymous_sales", source_dir))
+
+
+def stream_silent_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _state_dir(spark, "silent_stores", source_dir)
+    silences.watch_silent_stores(spark, source_dir, _wh(spark, source_dir).date_events, base, posixpath.join(base, "checkpoint"))
+    return silences.silences(spark, base)
+
+
 def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _state_dir(spark, "orders_ingest", source_dir)
     fact = posixpath.join(base, "orders_table")

@@ -137,7 +137,10 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     cells = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
         for c in df.columns])).alias("cell")).select("cell.column_name", "cell.v")
-    per_value = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    # No value of any column, so that an empty table has its rows too.
+    none = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"),
+                                           F.lit(None).cast("string").alias("v"), F.lit(0).cast("bigint").alias("n"))
+    per_value = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")).unionByName(none)
     n = F.col("n")
     return (per_value.groupBy("column_name").agg(
         F.sum(n).cast("bigint").alias("rows"),
@@ -221,20 +224,23 @@ def product_co_purchase_pairs(w: Warehouse, k: int = 100) -> DataFrame:
     return pairs_of(buyers.filter(F.col("buyers") >= least), least)
 
 
+def located_stores(w: Warehouse) -> DataFrame:
+    """Id, code and coordinates of the stores whose coordinates are valid."""
+    return w.stores.filter(
+        F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
+        & ~F.isnan("latitude") & ~F.isnan("longitude")).select("store_id", "store_code", "latitude", "longitude")
+
+
 def nearby_store_pairs(w: Warehouse, threshold_km: float = 10.0) -> DataFrame:
     """Pairs of stores with valid coordinates within ``threshold_km`` of each other."""
-    valid = w.stores.filter(
-        F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
-        & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    pts = valid.select(F.col("store_id").alias("id"), "store_code", "latitude", "longitude")
-    pairs = pairs_within(pts, "id", "latitude", "longitude", threshold_km)
+    pairs = pairs_within(located_stores(w).withColumnRenamed("store_id", "id"), "id", "latitude", "longitude", threshold_km)
     return pairs.select(F.col("id_a").alias("store_id_a"), F.col("id_b").alias("store_id_b"),
                         "store_code_a", "store_code_b", "distance_km")
 
 
 __all__ = [
     "card_sharing_groups", "check_foreign_keys", "check_primary_keys", "dedupe_orders",
-    "dropped_rows", "folded", "near_duplicate_users", "nearby_store_pairs", "product_co_purchase_pairs",
+    "dropped_rows", "folded", "located_stores", "near_duplicate_users", "nearby_store_pairs", "product_co_purchase_pairs",
     "profile_columns", "profile_raw_columns", "read_raw", "rejected_rows_by_reason",
     "tagged_sources", "write_quarantine",
 ]
