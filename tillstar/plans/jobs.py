@@ -12,7 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import analytics, anonymous, card_links, card_travel, customers, pipelines, quality, reports, star_schema, stores
+from tillstar.plans import analytics, anonymous, card_links, card_travel, customers, pipelines, quality, reports, returning, star_schema, stores
 from tillstar.session import shared_dir
 from tillstar.sources.catalog import base_tables, land_tables
 from tillstar.sources.raw import table_path
@@ -329,6 +329,10 @@ def cards_in_two_places(spark: SparkSession, source_dir: str) -> DataFrame:
     return card_travel.cards_in_two_places(_wh(spark, source_dir))
 
 
+def predict_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return returning.predict_returning_customers(_wh(spark, source_dir))
+
+
 # ---- landing the operational database ----
 def ingest_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every base table that the database's own listing names for its public schema."""
