@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections import Counter
 
 import pytest
 
@@ -94,3 +96,45 @@ def test_failed_load_leaves_the_landed_table(spark, scratch, monkeypatch):
             refresh_from_sources(*ask)
     assert spark.read.parquet(f"{landed}/product_catalog.parquet").count() == 1
     assert Warehouse.from_tables(spark, warehouse).products.count() == 1
+
+
+@pytest.fixture()
+def small_blocks(spark):
+    """Files are read in blocks of 200 bytes."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
+    old = {name: spark.conf.get(name) for name in sizes}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    yield
+    for name, size in old.items():
+        spark.conf.set(name, size)
+
+
+RECORDS = [{"a": f"é\\ \"{n},[ {{"[:n % 9], "b": None if n % 5 else "x]"} for n in range(200)]
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+def test_one_large_document_is_parsed_by_many_tasks(spark, scratch, small_blocks, indent):
+    path = os.path.join(scratch, "large.json")
+    _write(path, json.dumps(RECORDS, indent=indent, ensure_ascii=False))
+    read = read_json_table(spark, path, "records", ["a", "b"])
+    assert read.rdd.getNumPartitions() > 10
+    assert Counter(map(tuple, read.collect())) == Counter((r["a"], r["b"]) for r in RECORDS)
+
+
+@pytest.mark.parametrize("odd", [{"a": "}"}, {"a": "},{"}, {"a": "\\\"}, {\""}, {"a": {"c": "d"}}])
+def test_braces_within_values_do_not_end_a_record(spark, scratch, small_blocks, odd):
+    path = os.path.join(scratch, "braces.json")
+    _write(path, json.dumps([*RECORDS, odd, *RECORDS], separators=(",", ":")))
+    value = odd["a"] if isinstance(odd["a"], str) else '{"c":"d"}'
+    read = read_json_table(spark, path, "records", ["a"]).collect()
+    assert Counter(r["a"] for r in read) == Counter([value, *[r["a"] for r in RECORDS] * 2])
+
+
+@pytest.mark.parametrize("text", ['[{"a":"1"}{"a":"2"}]', '[{"a":"1"},[{"a":"2"}]', ',{"a":"1"}]', '[{"a":"1"},{"a" "2"}]'])
+def test_a_document_broken_between_its_ends_raises(spark, scratch, text):
+    """The documents are damaged on purpose."""
+    path = os.path.join(scratch, "damaged.json")
+    _write(path, text)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_json_table(spark, path, "records", ["a"]).collect()
