@@ -62,6 +62,14 @@ def test_a_value_that_moves_to_another_column_is_a_change(spark):
     assert changes.changed_keys(before, after).count() == 1 and changes.changed_keys(before, before).count() == 0
 
 
+def test_changed_numbers_are_found_without_sorting(spark):
+    before, after = (changes.source_digests(spark.createDataFrame(given, "k long, a string"), "k") for given in (
+        [(1, "x"), (2, "x"), (3, "x"), (3, "x"), (None, "x")], [(1, "x"), (2, "y"), (3, "x"), (4, "x"), (None, "y")]))
+    found = changes.changed_keys(before, after)
+    assert {r.source_key for r in found.collect()} == {2, 3, 4, None}
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_restated_revenue_equals_a_computation_from_scratch(spark, scratch):
     stores = rows(spark, DIM_STORES, [{"store_code": "s", "store_type": "Local"}, {"store_code": "t"}])
     dates = rows(spark, DIM_DATE_EVENTS, [{"date_uuid": "d1", "year": 2020, "month": 1}, {"date_uuid": "d2", "year": 2020, "month": 2}])

@@ -43,10 +43,11 @@ def source_digests(raw: DataFrame, key: str) -> DataFrame:
 
 def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
     """Numbers whose rows differ between two sets of digests, or are in one only."""
-    held = F.struct("copies", "first", "second")
-    both = before.unionByName(after).groupBy("source_key").agg(
-        F.count(F.lit(1)).alias("n"), F.min(held).alias("low"), F.max(held).alias("high"))
-    return both.filter("n = 1 OR low != high").select("source_key")
+    # Sums of numbers are hashed, while the least and greatest of structs would sort all rows.
+    held = ["copies", "first", "second"]
+    both = before.unionByName(after.select("source_key", *[(-F.col(c)).alias(c) for c in held]))
+    return (both.groupBy("source_key").agg(*[F.sum(c).alias(c) for c in held])
+            .filter("copies != 0 OR first != 0 OR second != 0").select("source_key"))
 
 
 def _of(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
