@@ -90,3 +90,9 @@ def test_repeated_rows_beyond_the_budget_are_passed_over(make_docs):
     docs = make_docs(*[(1000, "x" + " a" * 9, "en", "s")] * 60, *((i, f"t{i}" + " a" * 9, "en", "s") for i in range(55)))
     taken = [r["size"] * r.copies for r in with_copies(docs, plan_mix(docs)).select("mix.*").collect()]
     assert sum(taken) == 1150 + 550
+
+
+def test_the_plan_needs_no_python_workers(make_docs):
+    plan = plan_mix(make_docs((1, "a b", None, "x"), (2, "c d e", None, None)))
+    assert "ExistingRDD" not in plan._jdf.queryExecution().toString() and plan.count() == 2
+    assert plan_mix(make_docs((1, "a", None, "x")).limit(0)).count() == 0

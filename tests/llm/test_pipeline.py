@@ -37,3 +37,22 @@ def test_columns_may_have_the_names_of_the_mix(make_docs):
     docs = make_docs((1, "a b", None, "x"), (2, "c d e", None, "y")).toDF("doc_id", "text", "mix", "source", "__size")
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() >= 2
+
+
+def test_whole_texts_reach_workers_in_small_batches(spark, make_docs, scratch, monkeypatch):
+    make_docs(*((i, "a b") for i in range(3000))).write.parquet(os.path.join(scratch, "documents.parquet"))
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+
+    def pack(*given):
+        spark.conf.set(setting, "10000")
+        packed = corpus_pipeline.pack_sequences(*given)
+        seen.append(spark.conf.get(setting))
+        return packed
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("packing", pack)])
+    before = spark.conf.get(setting)
+    rows = corpus_pipeline.run(spark, scratch).collect()
+    assert seen == ["1024"] and spark.conf.get(setting) == before
+    # Groups of more documents than a batch are still packed as one.
+    assert sorted(r.doc_id for r in rows) == list(range(3000))
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 3000

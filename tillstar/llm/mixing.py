@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType
 
 from tillstar.llm.scratch import Scratch
@@ -91,6 +91,19 @@ def _place(id_col: Column, text: Column) -> Column:
     return F.shiftleft(first, _TEXT_BITS) + F.shiftrightunsigned(F.xxhash64(F.lit("mix"), text), 64 - _TEXT_BITS)
 
 
+#: Ranges of places in question, and the finished plan.
+_ASKED = pa.schema([("key", pa.string()), ("budget", pa.int64()), ("first", pa.int64()), ("end", pa.int64()),
+                    ("spent", pa.int64()), ("bits", pa.int32())])
+_RANGE = pa.struct([("first", pa.int64()), ("end", pa.int64()), ("most", pa.int64())])
+_PLAN = pa.schema([("mix_key", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("whole", pa.int32()),
+                   ("ranges", pa.list_(_RANGE))])
+
+
+def _small_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """A table from Arrow data; from Python rows, it would keep workers of its own on every executor."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema))
+
+
 def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dict[str, tuple[int, int, int]]:
     """Per source the highest threshold whose documents fit the budget, their total size, and where to go on.
 
@@ -105,8 +118,7 @@ def _thresholds(table: DataFrame, state: dict[str, tuple[int, int, int]]) -> dic
     # key, budget, first place, end of the range in question, spent so far, bits of a bucket
     open_ = [(k, budget, first, 1 << _SPAN, 0, bits(docs, _SPAN)) for k, (first, budget, docs) in state.items()]
     while open_:
-        asked = spark.createDataFrame(
-            open_, "key string, budget bigint, first bigint, end bigint, spent bigint, bits int")
+        asked = _small_table(spark, open_, _ASKED)
         asked = F.broadcast(asked) if len(open_) <= BROADCAST_SOURCES else asked
         inside = (F.col("place") >= F.col("first")) & (F.col("place") < F.col("end")) & (F.col("size") <= F.col("budget"))
         hist = table.join(asked, "key").filter(inside) \
@@ -163,13 +175,11 @@ def plan_mix(docs: DataFrame, rule: MixRule = MixRule(), near: float = 0.001, pa
         if not state:
             break
         for k, (end, spent, beyond) in _thresholds(table, state).items():
-            ranges[k].append((first[k], end, left[k]))
+            ranges[k].append({"first": first[k], "end": end, "most": left[k]})
             first[k], left[k] = beyond, left[k] - spent
     scratch.drop()
     rows = [(r["key"], r["size"], float(targets[r["source"]]), whole[r["key"]], ranges[r["key"]]) for r in sources]
-    plan = table.sparkSession.createDataFrame(
-        rows, "mix_key string, source_size bigint, target double, whole int, "
-              "ranges array<struct<first bigint, end bigint, most bigint>>")
+    plan = _small_table(table.sparkSession, rows, _PLAN)
     return F.broadcast(plan) if len(rows) <= BROADCAST_SOURCES else plan
 
 

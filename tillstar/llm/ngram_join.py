@@ -184,6 +184,7 @@ def _linked(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str
     signed = scratch.table(texts.mapInArrow(
         sign, "id bigint, doc bigint, n bigint, digest binary, prefix_group binary, prefix array<bigint>"))
     _release(shared)
+    shared = None
     full = signed.filter("n > 0")
     # One member per different set; its copies follow it in the end.
     first = F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "id")).alias("first")
