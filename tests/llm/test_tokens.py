@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -30,6 +31,26 @@ def test_word_cache_gives_the_tokenizers_ids(sample, tokenizer_dir, name):
     assert got == [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_cut_texts_give_the_tokenizers_ids(tokenizer_dir):
+    # Made-up texts of characters that meet where a tokenizer may cut.
+    parts = ["a", "É", "é", "ß", "×", "÷", "ª", "Ā", "ʰ", "中", "\u0301", "😀", " ", "  ", "\n", "\t", " \n", "\r\n", "\x00", "\x1c", "\u00a0",
+             "'", "'s", "'re", ",", ".", "-", "12", "the", "Was", "<|endoftext|>", "<|", "|>"]
+    choose = random.Random(5)
+    texts = ["".join(choose.choices(parts, k=choose.randint(0, 12))) for _ in range(20_000)]
+    encoder = TextEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    got = [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode(texts)]
+    assert got == [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_different_plain_words_take_no_memory(tokenizer_dir):
+    encoder = TextEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    letters = "abcdefghij"
+    text = " ".join(a + b + c + "é" + d for a in letters for b in letters for c in letters for d in letters)
+    ids = list(encoder.encode([text, text]))
+    assert not [w for w in encoder.known if w.strip().isalpha()]
+    assert np.frombuffer(ids[1], encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 40), max_size=60))
 def test_first_fit_decreasing(lengths):
