@@ -8,12 +8,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillstar.llm.encoding import TextEncoder
+from tillstar.llm.memory import slices
 from tillstar.llm.packing import first_fit_decreasing, pack_documents
 from tillstar.llm.token_counts import PieceCounter, count_tokens, ranked_vocabulary
 from tillstar.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -51,6 +53,15 @@ def test_different_plain_words_take_no_memory(tokenizer_dir):
     assert np.frombuffer(ids[1], encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_texts_are_taken_a_few_at_a_time():
+    texts = ["a" * 30, None, "é" * 20, "", "b" * 101, "c", "d" * 99, "e"]
+    batch = pa.record_batch({"doc_id": range(8), "text": texts})
+    parts = [part.column(1).to_pylist() for part in slices(batch, 1, size=100)]
+    assert parts == [texts[:4], texts[4:5], texts[5:7], texts[7:]]
+    assert [part.num_rows for part in slices(batch.slice(4, 3), 1, size=100)] == [1, 2]
+    assert not list(slices(batch.slice(0, 0), 1))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 40), max_size=60))
 def test_first_fit_decreasing(lengths):

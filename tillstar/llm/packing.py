@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from tillstar.llm.encoding import TextEncoder, id_type
-from tillstar.llm.memory import return_memory
+from tillstar.llm.memory import return_memory, slices
 
 PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 
@@ -56,8 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         encoder = TextEncoder.shared(tokenizer_path, memory_words=150_000)
         width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for i in range(0, batch.num_rows, 1024):
-                some = batch.slice(i, 1024)
+            for some in slices(batch, 1):
                 rows = []
                 for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
                     ids += end
@@ -66,7 +65,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "start", "doc_tokens", "ids"])
-        return_memory()
+                del rows
+                return_memory()
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .mapInArrow(cut, PIECES)
@@ -93,6 +93,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         where, offset = first_fit_decreasing(lengths, capacity)
         group = table.column("group")[0].as_py()
         wide = pa.array([np.frombuffer(i, narrow).astype("<u4").tobytes() for i in ids], pa.binary())
+        del ids
+        return_memory()
         return pa.table({"doc_id": table.column("doc_id"), "start": table.column("start"),
                          "doc_tokens": table.column("doc_tokens"), "sequence_id": pa.array(where + (group << 32)),
                          "offset": pa.array(offset), "ids": wide})
