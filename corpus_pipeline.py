@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm import exact_dedup, language_id, mixing, ngram_join, packing
-from tillstar.llm.memory import keep_batches_small, small_batches
+from tillstar.llm.memory import keep_batches_small, return_memory, small_batches
 from tillstar.llm.scratch import Scratch
 from tillstar.sources.raw import table_path
 
@@ -26,7 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     If no document has a language to learn from, theirs stays null.
     """
     keep_batches_small(spark)
-    return language_id.keep_identified(docs, language_id.train(docs))
+    kept = language_id.keep_identified(docs, language_id.train(docs))
+    return_memory()  # training takes place here, and the driver needs its room for the steps that follow
+    return kept
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

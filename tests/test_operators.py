@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.operators.geo import pairs_within
-from tillstar.operators.graph import bipartite_components
+from tillstar.operators.graph import bipartite_components, connected_components
 from tillstar.operators.sequence import global_rank, max_before, next_within, rank_by_counts
 
 
@@ -85,3 +86,16 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, c) for i in range(300) for c in (i, i + 1)] + [(900, 900), (901, 900), (950, None)]
     got = bipartite_components(spark.createDataFrame(edges, "u long, c long"), "u", "c").collect()
     assert {r["u"]: r["component"] for r in got} == {**dict.fromkeys(range(300), 0), 900: 900, 901: 900}
+
+
+@pytest.mark.parametrize("edges, components, tables", [
+    ([(1, 2), (1, 3), (4, 5), (6, 6)], {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}, 1),  # stars around their smallest nodes
+    ([(3, 1), (3, 2), (3, 4), (None, 7)], {1: 1, 2: 1, 3: 1, 4: 1}, 2),
+    ([], {}, 1),
+])
+def test_components_end_once_they_are_stars(spark, monkeypatch, edges, components, tables):
+    df, made = spark.createDataFrame(edges, "a long, b long"), []
+    checkpoint = type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, *a: made.append(1) or checkpoint(self, *a))
+    assert {r["node"]: r["component"] for r in connected_components(df, "a", "b").collect()} == components
+    assert len(made) == tables
