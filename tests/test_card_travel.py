@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -41,6 +42,35 @@ def test_every_impossible_journey_is_found_once(spark):
     assert expected and sorted(got) == sorted(expected)
 
 
+def _made_up(spark, lines, stores):
+    orders = spark.createDataFrame(lines, "card_number string, store_code string, date_uuid string")
+    dates = spark.createDataFrame([(str(h), 2020, 2, 27 if h < 20 else None, f"{h:02}:00:00", "x") for h in range(24)],
+                                  "date_uuid string, year int, month int, day int, timestamp string, time_period string")
+    return SimpleNamespace(orders=orders, date_events=dates, stores=spark.createDataFrame(
+        stores, "store_id bigint, store_code string, latitude double, longitude double"))
+
+
+def test_stores_with_repeated_or_missing_ids_and_codes(spark):
+    # Made-up stores: one row comes twice, a code has two stores, an id has two codes, one store has no id and one no code.
+    stores = [(0, "A", 51.5, -0.1), (0, "A", 51.5, -0.1), (1, "A", 50.5, -0.1), (2, "B", -33.9, 151.2), (2, "C", 40.7, -74.0), (None, "D", 35.7, 139.7), (6, None, 1.0, 1.0)]
+    lines = [(c, s, str(h)) for c in ("1", None) for s in ("A", "B", "C", "D", None, "X") for h in (1, 1, 3, 21)]
+    found = cards_in_two_places(_made_up(spark, lines, stores))
+    uses = {("1", h, -1 if s[0] is None else s[0], s) for h in (1, 3) for s in stores if s[1]}
+    expected = [(a[1:3], b[1:3]) for a in uses for b in uses
+                if a[1:3] < b[1:3] and a[3][1] != b[3][1] and _km(a[3], b[3]) > 900 * (b[1] - a[1])]
+    got = [((r["first_time"].hour, -1 if r["first_store_id"] is None else r["first_store_id"]),
+            (r["second_time"].hour, -1 if r["second_store_id"] is None else r["second_store_id"])) for r in found.collect()]
+    assert expected and sorted(got) == sorted(expected)
+    assert cards_in_two_places(_made_up(spark, [], stores)).count() == 0
+
+
+def test_lines_and_their_times_are_joined_once(spark):
+    found = cards_in_two_places(_made_up(spark, [("1", "A", "1"), ("1", "C", "2")], STORES))
+    assert found.count() == 1 and len(found.collect()) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Join \[date_uuid", plan)) == 1
+
+
 def test_anonymous_copy_joins_as_before_and_names_nobody(spark, data_root, scratch):
     w = Warehouse.from_sources(spark, os.path.join(data_root, "odd"))
     lines = anonymous.publish_anonymous_sales(w, scratch)

cards_in_two_places: make the card uses once and shuffle them without store details

Symptom: cards_in_two_places shuffled 321 MB and read back 373 MB for 0.05 GB of input (861,050 order lines).
Evidence: The two sides of the pair join had different null filters, so Spark read the sale events and joined them to the lines twice; every use also carried its store's id and coordinates through each shuffle.
Fix: Both sides now start from the same filtered uses, so Spark reuses their shuffle; lines of stores without a valid place leave before the join with the sale times, and store details join later by store code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1826 -> 624 s, shuffle 3.58 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.43 GB, longest task 72 -> 29 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 9482 -> 2808 s, shuffle 22.02 -> 13.24 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.55 GB, longest task 188 -> 68 s, peak JVM execution memory of a task 286 -> 218 MB; with hot keys, at 1 GB of input CPU 1304 -> 555 s, shuffle 2.55 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.43 GB, longest task 58 -> 23 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -22,20 +22,26 @@ def cards_in_two_places(w: Warehouse, max_kmh: float = 900.0) -> DataFrame:
     ``max_kmh`` can form a pair. Time is cut into spans of that length, and each use meets
     those of its own and the next span, so a card's history is never compared as a whole.
     """
-    timed = with_sale_time(join_orders_dates(w.orders.select("card_number", "store_code", "date_uuid").dropna(), w.date_events))
-    uses = timed.join(located_stores(w), "store_code").dropna(subset=["sale_time"]) \
-        .select("card_number", "sale_time", "store_id", "store_code", "latitude", "longitude").distinct()
-
+    stores = located_stores(w).distinct()
+    first_stores, second_stores = (stores.select(*(F.col(c).alias(f"{name}_{c}") for c in stores.columns)) for name in ("first", "second"))
+    lines = w.orders.select("card_number", "store_code", "date_uuid").dropna().join(stores, "store_code", "left_semi")
     longest = math.ceil(math.pi * EARTH_RADIUS_KM / max_kmh * 3600) + 1
-    span = F.floor(F.unix_seconds("sale_time") / longest)
-    first, second = (uses.select("card_number", spans.alias("span"), F.struct("sale_time", "store_id").alias(f"{name}_use"),
-                                 *(F.col(c).alias(f"{name}_{c}") for c in ("store_code", "latitude", "longitude")))
-                     for name, spans in (("first", F.explode(F.array(span, span + 1))), ("second", span)))
-    met = first.join(second, ["card_number", "span"]).filter("first_use < second_use AND first_store_code != second_store_code")
+    # Both sides of a pair read these rows. The join below needs spans that are not null; asked for here,
+    # that holds for both sides, so Spark plans them alike and makes the uses once.
+    uses = with_sale_time(join_orders_dates(lines, w.date_events)) \
+        .select("card_number", F.floor(F.unix_seconds("sale_time") / longest).alias("span"), "sale_time", "store_code") \
+        .filter("span IS NOT NULL").distinct()
+
+    # Uses are shuffled with their store's code only; its id and place join where fewer rows are left to move.
+    first = uses.select("card_number", F.explode(F.array("span", F.col("span") + 1)).alias("span"),
+                        F.col("sale_time").alias("first_time"), F.col("store_code").alias("first_store_code"))
+    second = uses.select("card_number", "span", F.col("sale_time").alias("second_time"), F.col("store_code").alias("second_store_code")) \
+        .join(second_stores, "second_store_code")
+    met = first.join(second, ["card_number", "span"]).filter("first_time <= second_time AND first_store_code != second_store_code") \
+        .join(first_stores, "first_store_code") \
+        .filter("struct(first_time, first_store_id) < struct(second_time, second_store_id)")
     distance = haversine_km(*(F.col(f"{name}_{c}") for name in ("first", "second") for c in ("latitude", "longitude")))
-    hours = timestamp_gap_seconds("second_use.sale_time", "first_use.sale_time") / 3600
+    hours = timestamp_gap_seconds("second_time", "first_time") / 3600
     return met.withColumn("distance_km", distance).withColumn("hours_apart", hours) \
         .filter(F.col("distance_km") > max_kmh * F.col("hours_apart")) \
-        .select("card_number", F.col("first_use.sale_time").alias("first_time"), F.col("first_use.store_id").alias("first_store_id"),
-                F.col("second_use.sale_time").alias("second_time"), F.col("second_use.store_id").alias("second_store_id"),
-                "distance_km", "hours_apart")
+        .select("card_number", "first_time", "first_store_id", "second_time", "second_store_id", "distance_km", "hours_apart")
