next_sale_gaps: drop missing sale times after the checkpoint, not in the scan of events

Symptom: next_sale_gaps took 810 CPU seconds per GB (JVM 779, GC 25) on 861,050 order lines; 34 s of its task time were the scan of the sale events.
Evidence: Spark pushed the filter on missing sale times into that scan, where it built and parsed each event's time from date parts that had to be cleaned once more for it.
Fix: The filter now reads the sale times that the checkpoint has stored, so each time is built once, after the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1006 -> 627 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 63 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5131 -> 3386 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 134 -> 59 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 626 -> 629 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -407,8 +407,10 @@ def orders_on_expired_cards(orders, cards, dates) -> DataFrame:
 def next_sale_gaps(orders, dates) -> DataFrame:
     """Each sale time with the next sale time in its year and the gap in seconds."""
     # Narrow and reused three times (cut points, ranges, carries): materialise once.
-    times = (_dated(orders, dates).filter(F.col("sale_time").isNotNull())
-             .select("year", "sale_time")).checkpoint()
+    # Null times leave after that; before it, Spark would test them in the scan of the
+    # events and so repeat there the cleaning of every date part.
+    times = (_dated(orders, dates).select("year", "sale_time").checkpoint()
+             .filter(F.col("sale_time").isNotNull()))
     nxt = next_within(times, "year", "sale_time", "next_sale_time")
     return nxt.select("year", "sale_time", "next_sale_time",
                       ((F.unix_micros("next_sale_time") - F.unix_micros("sale_time"))
