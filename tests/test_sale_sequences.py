@@ -28,7 +28,14 @@ def test_next_sale_gaps_of_odd_rows(spark):
     assert analytics.next_sale_gaps(*_tables(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("report", [analytics.next_sale_gaps])
+def test_late_order_lines_of_odd_rows(spark):
+    got = [(r["index"], r["lateness_seconds"]) for r in analytics.late_order_lines(*_tables(spark)).collect()]
+    late = (148 * 24 * 60 - 30) * 60
+    assert sorted(got) == [(2, late), (2, late), (7, (247 * 24 * 60 - 570) * 60 + 1)]
+    assert analytics.late_order_lines(*_tables(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("report", [analytics.next_sale_gaps, analytics.late_order_lines])
 def test_sale_times_are_not_tested_in_the_scan_of_events(spark, monkeypatch, report):
     lines, _ = _tables(spark)
     raw = spark.createDataFrame([("10:00:00", "1", "2020", "5", "Morning", "a")], "timestamp string, month string, year string, day string, time_period string, date_uuid string")
