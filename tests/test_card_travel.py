@@ -12,6 +12,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 import oracle
+from tillstar.operators.cleaning import clean_date_events
 from tillstar.plans import anonymous, quality
 from tillstar.plans.card_travel import cards_in_two_places
 from tillstar.plans.warehouse import Warehouse
@@ -64,11 +65,22 @@ def test_stores_with_repeated_or_missing_ids_and_codes(spark):
     assert cards_in_two_places(_made_up(spark, [], stores)).count() == 0
 
 
-def test_lines_and_their_times_are_joined_once(spark):
-    found = cards_in_two_places(_made_up(spark, [("1", "A", "1"), ("1", "C", "2")], STORES))
-    assert found.count() == 1 and len(found.collect()) == 1
-    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert len(re.findall(r"Join \[date_uuid", plan)) == 1
+def test_lines_and_their_times_are_joined_once(spark, monkeypatch):
+    w = _made_up(spark, [("1", "A", "1"), ("1", "C", "2")], STORES)
+    w.date_events = clean_date_events(w.date_events.select(*(F.col(c).cast("string") for c in w.date_events.columns)))
+    plans, kind = [], type(w.orders)
+    keep = kind.checkpoint
+
+    def checkpoint(self, *args, **options):
+        plans.append(self._jdf.queryExecution().optimizedPlan().toString())
+        return keep(self, *args, **options)
+
+    monkeypatch.setattr(kind, "checkpoint", checkpoint)
+    found = cards_in_two_places(w)
+    assert found.count() == 1
+    assert [plan.count("Join Inner, (date_uuid") for plan in plans] == [1]
+    assert not any("Filter" in line and "gettimestamp" in line for line in plans[0].splitlines())
+    assert "date_uuid" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_anonymous_copy_joins_as_before_and_names_nobody(spark, data_root, scratch):

cards_in_two_places: store the card uses once and drop missing sale times after that

Symptom: cards_in_two_places still took 974 CPU seconds per GB on 861,050 order lines; 42 s of its task time were the scan of the sale events.
Evidence: Spark pushed the tests for missing sale times and spans into that scan, each on date parts that had to be cleaned again for it.
Fix: The distinct uses go to a checkpoint, which both sides of the pairs read, and missing times leave afterwards; the query now needs a checkpoint folder, as the other reports on sale sequences do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1826 -> 624 s, shuffle 3.58 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.43 GB, longest task 72 -> 29 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 9482 -> 2808 s, shuffle 22.02 -> 13.24 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.55 GB, longest task 188 -> 68 s, peak JVM execution memory of a task 286 -> 218 MB; with hot keys, at 1 GB of input CPU 1304 -> 555 s, shuffle 2.55 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.43 GB, longest task 58 -> 23 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -25,18 +25,17 @@ def cards_in_two_places(w: Warehouse, max_kmh: float = 900.0) -> DataFrame:
     stores = located_stores(w).distinct()
     first_stores, second_stores = (stores.select(*(F.col(c).alias(f"{name}_{c}") for c in stores.columns)) for name in ("first", "second"))
     lines = w.orders.select("card_number", "store_code", "date_uuid").dropna().join(stores, "store_code", "left_semi")
-    longest = math.ceil(math.pi * EARTH_RADIUS_KM / max_kmh * 3600) + 1
-    # Both sides of a pair read these rows. The join below needs spans that are not null; asked for here,
-    # that holds for both sides, so Spark plans them alike and makes the uses once.
+    # Both sides of a pair read these uses, so they are stored once. Null times leave after that; before it,
+    # Spark would test them in the scan of the events and so repeat there the cleaning of every date part.
     uses = with_sale_time(join_orders_dates(lines, w.date_events)) \
-        .select("card_number", F.floor(F.unix_seconds("sale_time") / longest).alias("span"), "sale_time", "store_code") \
-        .filter("span IS NOT NULL").distinct()
+        .select("card_number", "sale_time", "store_code").distinct().checkpoint().filter("sale_time IS NOT NULL")
 
+    longest = math.ceil(math.pi * EARTH_RADIUS_KM / max_kmh * 3600) + 1
+    span = F.floor(F.unix_seconds("sale_time") / longest)
     # Uses are shuffled with their store's code only; its id and place join where fewer rows are left to move.
-    first = uses.select("card_number", F.explode(F.array("span", F.col("span") + 1)).alias("span"),
-                        F.col("sale_time").alias("first_time"), F.col("store_code").alias("first_store_code"))
-    second = uses.select("card_number", "span", F.col("sale_time").alias("second_time"), F.col("store_code").alias("second_store_code")) \
-        .join(second_stores, "second_store_code")
+    first, second = (uses.select("card_number", spans.alias("span"), F.col("sale_time").alias(f"{name}_time"), F.col("store_code").alias(f"{name}_store_code"))
+                     for name, spans in (("first", F.explode(F.array(span, span + 1))), ("second", span)))
+    second = second.join(second_stores, "second_store_code")
     met = first.join(second, ["card_number", "span"]).filter("first_time <= second_time AND first_store_code != second_store_code") \
         .join(first_stores, "first_store_code") \
         .filter("struct(first_time, first_store_id) < struct(second_time, second_store_id)")
